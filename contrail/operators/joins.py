@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
+def bounded_broadcasts(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
+    """Broadcast each frame only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when a
-    lookup has grown far beyond its expected size; past the bound the join is
-    left to the planner (shuffled hash or sort-merge join, adaptive at run time).
+    One small job checks all frames together: each frame contributes at most
+    ``max_rows + 1`` one-column rows, so the check stays cheap and bounded even
+    when a lookup has grown far beyond its expected size. A frame past the bound is returned unhinted and
+    its join is left to the planner (shuffled hash or sort-merge join, re-planned
+    adaptively at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    tagged = [f.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, f in enumerate(frames)]
+    counts = Counter(r["_i"] for r in reduce(DataFrame.unionAll, tagged).collect())
+    return [F.broadcast(f) if counts.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """:func:`bounded_broadcasts` for one frame."""
+    return bounded_broadcasts([df], max_rows)[0]

@@ -76,9 +76,13 @@ def period_calendar(raw: DataFrame, whole_end_day: bool = False, overlap: str =
 
 def tag_periods(df: DataFrame, periods_raw: DataFrame, ts: str = "firstseen",
                 name: str = "lockdown_name", whole_end_day: bool = False, overlap: str = "all",
-                cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``name``: the matching period's name, or '' outside every period (one row per match)."""
-    cal = bounded_broadcast(period_calendar(periods_raw, whole_end_day, overlap), cfg.broadcast_max_rows)
+                cfg: StudyConfig = DEFAULT_CONFIG, calendar: DataFrame | None = None) -> DataFrame:
+    """Add ``name``: the matching period's name, or '' outside every period (one row per match).
+
+    ``calendar`` may carry :func:`period_calendar` already size-checked by the caller.
+    """
+    cal = calendar if calendar is not None else bounded_broadcast(
+        period_calendar(periods_raw, whole_end_day, overlap), cfg.broadcast_max_rows)
     keyed = df.withColumns({"_day": utc_date(ts), "_midnight": at_midnight(ts)})
     joined = keyed.join(cal, (keyed["_day"] == cal["_cal_day"]) & (keyed["_midnight"] == cal["_cal_midnight"]), "left")
     return (joined.withColumn(name, F.coalesce(F.col("_cal_name"), F.lit("")))
