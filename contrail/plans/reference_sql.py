@@ -53,7 +53,13 @@ def reference_sql(name: str) -> str:
     return prefix + "\n" + stripped
 
 
+# Statements that are building blocks or exact inputs for checking approximate reports.
+HELPERS = {
+    "opensky_with_times", "lockdown_periods_parsed", "eurocontrol_with_delays",
+    "exact_distinct_aircraft_by_route_month", "duration_values_by_route_year", "delay_values_by_route_year",
+}
+
+
 def reference_sql_names() -> list[str]:
-    """Reports that have a reference statement (shared steps excluded unless they are reports too)."""
-    internal = {"opensky_with_times", "lockdown_periods_parsed", "eurocontrol_with_delays"}
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in internal)
+    """Reports whose rows a reference statement states exactly."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in HELPERS)
