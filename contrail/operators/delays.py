@@ -89,15 +89,16 @@ def delay_report(e: DataFrame) -> DataFrame:
     NULL is also a real key value). Rows hold every key column (NULL where
     the report does not use it) and all five means.
     """
-    keys = ["origin", "destination", "typecode"]
+    keys = ["origin", "destination", "typecode", "year", COHORT]
     sets = [[*k, "year", COHORT] for _, k, _ in DELAY_REPORTS]
     agg = (with_year(e)
-           .groupingSets(sets, *keys, "year", COHORT)
-           .agg(*_delay_means(), *_duration_means(), F.grouping_id(*keys).alias("_gid")))
+           .groupingSets(sets, *keys)
+           .agg(*_delay_means(), *_duration_means(), F.grouping_id().alias("_gid")))
     # grouping_id bit i (most significant first) is 1 when keys[i] is not grouped.
     case = None
     for name, k, _ in DELAY_REPORTS:
-        gid = sum(1 << (len(keys) - 1 - i) for i, col in enumerate(keys) if col not in k)
+        grouped = {*k, "year", COHORT}
+        gid = sum(1 << (len(keys) - 1 - i) for i, col in enumerate(keys) if col not in grouped)
         case = (F.when(F.col("_gid") == gid, F.lit(name)) if case is None
                 else case.when(F.col("_gid") == gid, F.lit(name)))
     return agg.withColumn("report", case).drop("_gid")
