@@ -28,6 +28,11 @@ def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip()
 
 
+def statement_text(name: str) -> str:
+    """The text of ``<name>.sql`` as stored, without shared steps."""
+    return _text(name)
+
+
 def _needed(body: str, exclude: str) -> list[str]:
     found: set[str] = set()
     pending = [body]
@@ -42,8 +47,12 @@ def _needed(body: str, exclude: str) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete statement for report ``name``."""
-    body = _text(name)
-    steps = _needed(body, name)
+    return with_shared_steps(_text(name), exclude=name)
+
+
+def with_shared_steps(body: str, exclude: str = "") -> str:
+    """``body`` with the shared steps it names prepended as common table expressions."""
+    steps = _needed(body, exclude)
     if not steps:
         return body
     prefix = "WITH " + ",\n".join(f"{s} AS (\n{_text(s)}\n)" for s in steps)

@@ -2,7 +2,9 @@
 
 Reports are CSV folders with a header in every part file. Quotes inside
 values are doubled (``escape='"'``) so other CSV tools read them back; NULL
-is an empty field and an empty string is ``""``.
+is an empty field and an empty string is ``""``. Leading and trailing spaces
+are kept (Spark's CSV writer trims them by default), because codes such as
+``'EHAM '`` are distinct values in the study.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

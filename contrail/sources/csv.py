@@ -25,9 +25,12 @@ from contrail.functions.columns import (
     parse_opensky_time,
 )
 from contrail.operators.periods import utc_midnight
-from contrail.sinks.csv import CSV_OPTIONS
 
-FILE_PATH = F.col("_metadata.file_path")
+
+
+def _file_path():
+    """Path of the file each row was read from."""
+    return F.col("_metadata.file_path")
 
 
 def _header(spark: SparkSession, paths: str | list[str], sep: str = ",") -> list[str]:
@@ -60,7 +63,7 @@ def read_opensky_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select("origin", "destination", "typecode",
                      parse_opensky_time("firstseen").alias("firstseen"),
                      parse_opensky_time("lastseen").alias("lastseen"),
-                     file_tag(FILE_PATH, OPENSKY_FILE_TAG).alias("filename"))
+                     file_tag(_file_path(), OPENSKY_FILE_TAG).alias("filename"))
 
 
 def feed_column_name(header_name: str) -> str:
@@ -84,7 +87,7 @@ def read_eurocontrol_csv(spark: SparkSession, paths: str | list[str]) -> DataFra
         parse_eurocontrol_time("filed_arrival_time").alias("filed_arrival"),
         parse_eurocontrol_time("actual_off_block_time").alias("actual_off_block"),
         parse_eurocontrol_time("actual_arrival_time").alias("actual_arrival"),
-        file_tag(FILE_PATH, EUROCONTROL_FILE_TAG).alias("filename"))
+        file_tag(_file_path(), EUROCONTROL_FILE_TAG).alias("filename"))
 
 
 def read_region_prefixes(spark: SparkSession, path: str) -> DataFrame:
@@ -121,6 +124,12 @@ def read_cleaned_flights(spark: SparkSession, path: str) -> DataFrame:
                            "lockdown_name": F.coalesce("lockdown_name", F.lit(""))})
 
 
+def read_cleaned_delays(spark: SparkSession, path: str) -> DataFrame:
+    """A cleaned filed/flown CSV folder with its declared types; ``filename`` '' restored."""
+    df = _read_checked(spark, path, schemas.CLEANED_DELAYS)
+    return df.withColumn("filename", F.coalesce("filename", F.lit("")))
+
+
 def read_csv_by_position(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
     """Same-width CSV files as text, column i named ``names[i]`` whatever the headers say, stacked.
 
@@ -164,9 +173,9 @@ def union_by_name(spark: SparkSession, paths: list[str], schema: T.StructType) -
 
 
 __all__ = [
-    "CSV_OPTIONS",
     "feed_column_name",
     "read_aircraft_types",
+    "read_cleaned_delays",
     "read_cleaned_flights",
     "read_csv_by_header",
     "read_csv_by_position",
