@@ -132,21 +132,28 @@ def lockdown_traffic_by_route(c: DataFrame) -> DataFrame:
 
 
 def busiest_quietest_month(c: DataFrame) -> DataFrame:
-    """Per route, the quietest and busiest month by flights; the earliest month wins ties."""
+    """Per route, the quietest and busiest month by flights; the earliest month wins ties.
+
+    Each month is encoded as one long (count, then month) so plain min/max hash
+    aggregates pick both the extreme count and its earliest month.
+    """
+    scale = 1_000_000
     months = (with_year_month(c).where(F.col("month").isNotNull())
               .groupBy(*ROUTE, *YM).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_ym", F.col("year") * 100 + F.col("month")))
+              .withColumn("_ym", (F.col("year") * 100 + F.col("month")).cast("long")))
     per_route = months.groupBy(*ROUTE).agg(
-        F.min(F.struct(F.col("_n"), F.col("_ym"))).alias("_lo"),
-        F.max(F.struct(F.col("_n"), (-F.col("_ym")).alias("_neg"))).alias("_hi"))
+        F.min(F.col("_n") * scale + F.col("_ym")).alias("_lo"),
+        F.max(F.col("_n") * scale + (scale - 1 - F.col("_ym"))).alias("_hi"))
 
     def label(ym: Column) -> Column:
-        return F.format_string("%04d-%02d", (ym / 100).cast("int"), ym % 100)
+        return F.format_string("%04d-%02d", (ym / 100).cast("int"), (ym % 100).cast("int"))
 
+    lo_ym = F.col("_lo") % scale
+    hi_ym = scale - 1 - F.col("_hi") % scale
     return per_route.select(
         *ROUTE,
-        F.col("_lo._n").alias("min_flights"), label(F.col("_lo._ym")).alias("min_month"),
-        F.col("_hi._n").alias("max_flights"), label(-F.col("_hi._neg")).alias("max_month"))
+        (F.col("_lo") / scale).cast("long").alias("min_flights"), label(lo_ym).alias("min_month"),
+        (F.col("_hi") / scale).cast("long").alias("max_flights"), label(hi_ym).alias("max_month"))
 
 
 def daily_flight_counts(c: DataFrame) -> DataFrame:

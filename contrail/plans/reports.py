@@ -9,7 +9,7 @@ Each suite returns a manifest DataFrame: ``report``, ``path``, ``rows``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
@@ -17,7 +17,7 @@ from contrail.operators import delays, traffic
 from contrail.plans import jobs
 from contrail.schemas import CLEANED_FLIGHTS
 from contrail.session import scratch_path
-from contrail.sinks.csv import compact_folder, write_csv, write_single_csv
+from contrail.sinks.csv import compact_folder, write_csv, write_single_csv, write_split_by_name
 from contrail.sources.csv import read_cleaned_delays, read_cleaned_flights
 
 MANIFEST_SCHEMA = "report string, path string, rows bigint"
@@ -34,6 +34,21 @@ def _write_all(reports: dict[str, DataFrame], out_dir: str, mode: str, single_fi
     return manifest
 
 
+def _write_split(df: DataFrame, names: Column, expected: list[str], out_dir: str, mode: str) -> list[tuple]:
+    """Write several reports held in one DataFrame (``names`` gives each row's report) in one job."""
+    tagged = df.withColumn("_report", names).persist(StorageLevel.MEMORY_AND_DISK)
+    write_split_by_name(tagged, out_dir, "_report", mode)
+    counts = {r["_report"]: r["n"] for r in tagged.groupBy("_report").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tagged.unpersist()
+    manifest = []
+    for name in expected:
+        if name not in counts:
+            # A report with no rows still gets its folder, with a header only.
+            write_csv(df.limit(0), f"{out_dir}/{name}", mode)
+        manifest.append((name, f"{out_dir}/{name}", counts.get(name, 0)))
+    return manifest
+
+
 def traffic_suite(cleaned: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The traffic reports by output name: route counts, monthly counts per reported origin,
     monthly mean flight time per reported route, ranges and lockdown comparisons."""
@@ -65,7 +80,20 @@ def delay_suite(cleaned_delays: DataFrame) -> dict[str, DataFrame]:
 
 def write_traffic_suite(cleaned: DataFrame, out_dir: str, cfg: StudyConfig = DEFAULT_CONFIG,
                         mode: str = "errorifexists") -> list[tuple]:
-    return _write_all(traffic_suite(cleaned, cfg), out_dir, mode)
+    """Write the traffic suite. Per-origin and per-route reports are written in one job each."""
+    suite = traffic_suite(cleaned, cfg)
+    single = {k: v for k, v in suite.items()
+              if not k.startswith("flight_count_") and not k.startswith("avg_timedif_")}
+    origins = [f"flight_count_{o}" for o in cfg.reported_origins]
+    routes = [f"avg_timedif_{o}_{d}" for o, d in cfg.reported_routes]
+    manifest = _write_all({"flight_count": single.pop("flight_count")}, out_dir, mode)
+    monthly = traffic.monthly_flight_counts(cleaned, cfg)
+    manifest += _write_split(monthly, F.concat(F.lit("flight_count_"), "origin"), origins, out_dir, mode)
+    avg = traffic.monthly_avg_duration(cleaned, cfg)
+    manifest += _write_split(avg, F.concat(F.lit("avg_timedif_"), "origin", F.lit("_"), "destination"),
+                             routes, out_dir, mode)
+    manifest += _write_all(single, out_dir, mode)
+    return manifest
 
 
 def write_delay_suite(cleaned_delays: DataFrame, out_dir: str, mode: str = "errorifexists") -> list[tuple]:

@@ -41,6 +41,31 @@ def write_by_key(df: DataFrame, path: str, keys: list[str], mode: str = "errorif
     df.write.mode(mode).partitionBy(*keys).options(**CSV_OPTIONS).csv(path)
 
 
+def write_split_by_name(df: DataFrame, out_dir: str, name_col: str, mode: str = "errorifexists") -> None:
+    """Write one CSV folder ``out_dir/<name>`` per value of ``name_col``, all in one job.
+
+    Rows are written once, split by a copy of the name column, and the
+    ``<name_col>=<name>`` folders are then renamed to ``<name>``; the files keep
+    every other column.
+    """
+    spark = df.sparkSession
+    staging = f"{out_dir}/_split-{uuid.uuid4().hex[:12]}"
+    write_by_key(df, staging, [name_col], mode)
+    jvm = spark.sparkContext._jvm
+    staging_path, fs = _fs(spark, staging)
+    prefix = f"{name_col}="
+    for status in fs.listStatus(staging_path):
+        folder = status.getPath().getName()
+        if status.isDirectory() and folder.startswith(prefix):
+            name = jvm.org.apache.hadoop.fs.Path(folder[len(prefix):]).getName()
+            name = jvm.java.net.URLDecoder.decode(name, "UTF-8")
+            target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
+            if fs.exists(target) and mode == "errorifexists":
+                raise FileExistsError(f"{out_dir}/{name}")
+            fs.rename(status.getPath(), target)
+    fs.delete(staging_path, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail import schemas
 
@@ -30,16 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def with_row_identity(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add a stable identity of each physical row of a Parquet scan: (file, row index).
-
-    It survives recomputation after a lost executor, unlike a generated id, and
-    tells apart rows that are equal in every column.
-    """
-    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"),
-                                        F.col("_metadata.row_index").alias("row")))
-
-
 @dataclass(frozen=True)
 class StudyTables:
     opensky: DataFrame
