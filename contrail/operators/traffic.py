@@ -47,9 +47,24 @@ def monthly_route_counts(c: DataFrame, name: str = "count") -> DataFrame:
     return _count_per(with_year_month(c), ROUTE + YM, name)
 
 
+def select_routes(c: DataFrame, origins: list[str] | tuple[str, ...],
+                  destinations: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Rows leaving one of ``origins`` (and, if given, landing at one of ``destinations``)."""
+    cond = F.col("origin").isin(list(origins))
+    if destinations is not None:
+        cond = cond & F.col("destination").isin(list(destinations))
+    return c.where(cond)
+
+
+def select_cohort(c: DataFrame, flag: str | Column, value: bool) -> DataFrame:
+    """Rows whose cohort flag (COVID or lockdown) has ``value``; NULL flags match neither."""
+    col = F.col(flag) if isinstance(flag, str) else flag
+    return c.where(col == F.lit(value))
+
+
 def monthly_flight_counts(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows per route and month for the reported origins."""
-    return monthly_route_counts(c.where(F.col("origin").isin(list(cfg.reported_origins))))
+    return monthly_route_counts(select_routes(c, cfg.reported_origins))
 
 
 def monthly_departures_all_origins(c: DataFrame) -> DataFrame:
@@ -58,7 +73,7 @@ def monthly_departures_all_origins(c: DataFrame) -> DataFrame:
 
 
 def _reported_routes(c: DataFrame, cfg: StudyConfig) -> DataFrame:
-    return c.where((F.col("origin") == cfg.hub) & F.col("destination").isin(list(cfg.reported_destinations)))
+    return select_routes(c, [cfg.hub], cfg.reported_destinations)
 
 
 def under_cap(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -197,7 +212,9 @@ def lockdown_period_summary(c: DataFrame, periods_raw: DataFrame, cfg: StudyConf
                  .agg(F.count(F.lit(1)).alias("flights"), F.avg("time_difference").alias("avg_time_difference")))
     periods = parse_periods(periods_raw).withColumn(
         "days", (F.datediff("end_date", "start_date") + 1).cast("int"))
-    joined = periods.join(bounded_broadcast(per_name, cfg.broadcast_max_rows), "lockdown_name", "left")
+    # Both sides are small, but one is computed from the flights: its size is measured at run time
+    # by adaptive execution (which broadcasts it then) instead of computing it twice to check it.
+    joined = periods.join(per_name, "lockdown_name", "left")
     flights = F.coalesce(F.col("flights"), F.lit(0)).cast("long")
     return joined.select("lockdown_name", "start_date", "end_date", "days", flights.alias("flights"),
                          (flights / F.col("days")).alias("flights_per_day"), "avg_time_difference")

@@ -73,8 +73,8 @@ def delay_suite(cleaned_delays: DataFrame) -> dict[str, DataFrame]:
     reports = {}
     for name, _, _ in delays.DELAY_REPORTS:
         one = delays.split_delay_report(combined, name)
-        reports[f"{name}covid"] = one.where(F.col(delays.COHORT))
-        reports[f"{name}nocovid"] = one.where(~F.col(delays.COHORT))
+        reports[f"{name}covid"] = traffic.select_cohort(one, delays.COHORT, True)
+        reports[f"{name}nocovid"] = traffic.select_cohort(one, delays.COHORT, False)
     return reports
 
 
