@@ -8,6 +8,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large runs: adaptive execution re-plans joins and partition counts from measured
+# sizes, splits skewed join partitions, and keeps shuffle partitions near the advisory size.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply :data:`CLUSTER_SETTINGS`; ``shuffle_partitions`` is the starting count that adaptive
+    execution coalesces (a few times the cluster's cores is a good start)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def use_utc(spark: SparkSession) -> None:
     """All times of the study are UTC; calendar fields follow the session zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
