@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly-defined report returns.
+"""DuckDB statements that state what each exactly-defined report returns.
 
 Each ``<name>.sql`` beside this module is a plain SELECT over the study's
 tables, registered as views under their table names. Shared steps (eligible
@@ -45,7 +45,7 @@ def _needed(body: str, exclude: str) -> list[str]:
     return [s for s in SHARED_STEPS if s in found]
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The complete statement for report ``name``."""
     return with_shared_steps(_text(name), exclude=name)
 
@@ -69,6 +69,6 @@ HELPERS = {
 }
 
 
-def reference_sql_names() -> list[str]:
-    """Reports whose rows a reference statement states exactly."""
+def statement_names() -> list[str]:
+    """Reports whose rows a statement states exactly."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in HELPERS)

@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference statements."""
+"""Helpers to compare Spark results with DuckDB statements."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from contrail.plans import jobs
-from contrail.plans.reference_sql import reference_sql
+from contrail.plans.statements import statement
 from tests.compare import duck, duck_rows
 
 
@@ -28,7 +28,7 @@ def test_distinct_aircraft_within_five_percent(spark, data_root, folder):
     if not (data_root / folder).is_dir():
         pytest.skip("no such data folder")
     got = {tuple(r[:4]): r[4] for r in jobs.distinct_aircraft_by_route_month(spark, data_dir).collect()}
-    _, rows = duck_rows(duck(data_dir), reference_sql("exact_distinct_aircraft_by_route_month"))
+    _, rows = duck_rows(duck(data_dir), statement("exact_distinct_aircraft_by_route_month"))
     want = {tuple(r[:4]): r[4] for r in rows}
     assert got.keys() == want.keys()
     for k, exact in want.items():
@@ -41,7 +41,7 @@ def test_duration_quantiles_within_rank_error(spark, data_root, folder):
     if not (data_root / folder).is_dir():
         pytest.skip("no such data folder")
     got = {tuple(r[:3]): (r[3], r[4]) for r in jobs.duration_quantiles_by_route_year(spark, data_dir).collect()}
-    _, rows = duck_rows(duck(data_dir), reference_sql("duration_values_by_route_year"))
+    _, rows = duck_rows(duck(data_dir), statement("duration_values_by_route_year"))
     want = {tuple(r[:3]): r[3] for r in rows}
     assert got.keys() == want.keys()
     for k, values in want.items():
@@ -55,7 +55,7 @@ def test_delay_quantiles_within_rank_error(spark, data_root, folder):
     if not (data_root / folder).is_dir():
         pytest.skip("no such data folder")
     got = {tuple(r[:4]): tuple(r[4:]) for r in jobs.delay_quantiles_by_route_year(spark, data_dir).collect()}
-    _, rows = duck_rows(duck(data_dir), reference_sql("delay_values_by_route_year"))
+    _, rows = duck_rows(duck(data_dir), statement("delay_values_by_route_year"))
     want = {tuple(r[:4]): (r[4], r[5]) for r in rows}
     assert got.keys() == want.keys()
     for k, (dep, arr) in want.items():

@@ -1,4 +1,4 @@
-"""Every exactly-defined report equals its DuckDB reference statement, on clean and on odd data."""
+"""Every exactly-defined report equals its DuckDB statement, on clean and on odd data."""
 
 import inspect
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 
 from contrail.plans import jobs
-from contrail.plans.reference_sql import reference_sql, reference_sql_names
+from contrail.plans.statements import statement, statement_names
 from tests.compare import assert_same_rows, duck, duck_rows
 
 ORDERED = {"monthly_duration_series", "preview_cleaned_flights"}
@@ -19,16 +19,16 @@ def _folders():
 
 
 @pytest.mark.parametrize("folder", _folders())
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, data_root, tmp_path, name, folder):
+@pytest.mark.parametrize("name", statement_names())
+def test_job_matches_statement(spark, data_root, tmp_path, name, folder):
     data_dir = str(data_root / folder)
     job = getattr(jobs, name)
     kwargs = {"out_dir": str(tmp_path / "out")} if name in WRITES_TABLES else {}
     got = job(spark, data_dir, **kwargs)
-    want = duck_rows(duck(data_dir), reference_sql(name))
+    want = duck_rows(duck(data_dir), statement(name))
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_statement_has_a_job():
     names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)}
-    assert set(reference_sql_names()) <= names
+    assert set(statement_names()) <= names
