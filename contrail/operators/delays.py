@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.operators.periods import utc_date
+from contrail.operators.periods import tag_periods, utc_date
 
 COHORT = "is_during_covid"
 
@@ -193,3 +193,40 @@ def observed_vs_filed_duration(c: DataFrame, e: DataFrame, cfg: StudyConfig = DE
     return observed.join(filed, keys, "inner").select(
         *keys, "observed_flights", "avg_observed_duration", "filed_flights", "avg_filed_duration",
         "avg_elapsed_duration")
+
+
+def lockdown_delay_comparison(e: DataFrame, periods_raw: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per route flown both inside and outside lockdowns: flights and mean delays in each.
+
+    A flight is inside when its actual departure falls in at least one period
+    (00:00 UTC bounds, as in the cleaning); a flight in two overlapping periods
+    counts once. Flights without an actual departure are outside.
+    """
+    tagged = tag_periods(e, periods_raw, "actual_departure", "_period", overlap="latest", cfg=cfg)
+    inside = F.col("_period") != ""
+
+    def mean(col: str, cond: Column) -> Column:
+        return F.avg(F.when(cond, F.col(col)))
+
+    return (tagged.groupBy("origin", "destination")
+            .agg(F.count_if(inside).alias("flights_lockdown"), F.count_if(~inside).alias("flights_other"),
+                 mean("delay_departure", inside).alias("avg_delay_departure_lockdown"),
+                 mean("delay_departure", ~inside).alias("avg_delay_departure_other"),
+                 mean("delay_arrival", inside).alias("avg_delay_arrival_lockdown"),
+                 mean("delay_arrival", ~inside).alias("avg_delay_arrival_other"))
+            .where((F.col("flights_lockdown") > 0) & (F.col("flights_other") > 0)))
+
+
+def operator_route_share(rows: DataFrame) -> DataFrame:
+    """Each operator's flights and share of its route's eligible flights per year and cohort.
+
+    ``rows`` are rows of ``eurocontrol_with_delays``; flights without an actual
+    departure (no year) are left out. The share window runs over the per-operator
+    aggregate, one small partition per route and year.
+    """
+    per_operator = (with_year(rows).where(F.col("year").isNotNull())
+                    .groupBy("origin", "destination", "year", COHORT, F.col("ac_operator").alias("operator"))
+                    .agg(F.count(F.lit(1)).alias("flights")))
+    w = Window.partitionBy("origin", "destination", "year", COHORT)
+    return (per_operator.withColumn("route_flights", F.sum("flights").over(w))
+            .withColumn("share", F.col("flights") / F.col("route_flights")))

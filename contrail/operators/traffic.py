@@ -269,6 +269,17 @@ def monthly_seat_capacity(c: DataFrame, aircraft: DataFrame, cfg: StudyConfig =
                     .agg(F.sum("_n").alias("flights"), F.sum(F.col("_n") * F.col("_seats")).cast("long").alias("seats")))
 
 
+def monthly_seat_capacity_vs_2019(c: DataFrame, aircraft: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Offered seats per route and month after the baseline year, against the same month of it."""
+    seats = monthly_seat_capacity(c, aircraft, cfg)
+    w = Window.partitionBy(*ROUTE, "month")
+    base = F.coalesce(F.max(F.when(F.col("year") == cfg.baseline_year, F.col("seats"))).over(w), F.lit(0))
+    return (seats.withColumn("seats_2019", base.cast("long"))
+            .where(F.col("year") > cfg.baseline_year)
+            .withColumn("ratio", F.when(F.col("seats_2019") != 0, F.col("seats") / F.col("seats_2019")))
+            .select(*ROUTE, *YM, "seats", "seats_2019", "ratio"))
+
+
 def distinct_aircraft_by_route_month(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct airframes (``icao24``) per route and month.
 

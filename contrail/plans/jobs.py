@@ -167,6 +167,12 @@ def monthly_seat_capacity(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return traffic.monthly_seat_capacity(cleaned_flights(t, cfg), t.aircraft_types, cfg)
 
 
+def monthly_seat_capacity_vs_2019(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Offered seats per route and month against the same month of the baseline year."""
+    t = tables(spark, data_dir)
+    return traffic.monthly_seat_capacity_vs_2019(cleaned_flights(t, cfg), t.aircraft_types, cfg)
+
+
 def distinct_aircraft_by_route_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate distinct airframes per route and month."""
     t = tables(spark, data_dir)
@@ -213,6 +219,19 @@ def delays_by_market_segment(spark: SparkSession, data_dir: str, cfg: StudyConfi
         cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))
 
 
+def lockdown_delay_comparison(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flights and mean delays per route inside versus outside lockdown periods."""
+    t = tables(spark, data_dir)
+    return delays.lockdown_delay_comparison(cleaned_delays(t, cfg), t.lockdown_periods, cfg)
+
+
+def operator_route_share(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each operator's share of its route's eligible flights per year and cohort."""
+    t = tables(spark, data_dir)
+    return delays.operator_route_share(
+        cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))
+
+
 def delays_by_operator(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Yearly flights and mean delays per aircraft operator and cohort."""
     t = tables(spark, data_dir)
