@@ -308,7 +308,15 @@ def preview(c: DataFrame, n: int = 10) -> DataFrame:
 
 
 def monthly_duration_series(avg_duration: DataFrame) -> DataFrame:
-    """Dated series for charting: month start and mean flight time in minutes, ordered."""
+    """Dated series for charting: month start and mean flight time in minutes, ordered.
+
+    Accepts calendar columns named ``year``/``month`` or, as in reports written
+    without aliases, ``year(firstseen)``/``month(firstseen)``.
+    """
+    for name in ("year", "month"):
+        unaliased = f"{name}(firstseen)"
+        if name not in avg_duration.columns and unaliased in avg_duration.columns:
+            avg_duration = avg_duration.withColumnRenamed(unaliased, name)
     return (avg_duration.where(F.col("year").isNotNull() & F.col("month").isNotNull())
             .select(*ROUTE, month_start("year", "month").alias("date"),
                     (F.col("avg_time_difference") / 60).alias("avg_minutes"))

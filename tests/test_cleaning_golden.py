@@ -117,6 +117,14 @@ def test_duration_series(cleaned):
     assert [(r.date, r.avg_minutes) for r in series] == [(dt.date(2019, 6, 1), 60.0), (dt.date(2020, 3, 1), 3500 / 60)]
 
 
+def test_duration_series_accepts_unaliased_calendar_columns(spark):
+    df = spark.createDataFrame([("EHAM", "LFPG", 2020, 3, 3000.0)],
+                               "origin string, destination string, `year(firstseen)` int, `month(firstseen)` int, "
+                               "avg_time_difference double")
+    row = traffic.monthly_duration_series(df).collect()[0]
+    assert (row.date, row.avg_minutes) == (dt.date(2020, 3, 1), 50.0)
+
+
 def test_malformed_period_date_is_an_error(spark):
     from pyspark.errors import PySparkException
     from pyspark.sql.utils import CapturedException
