@@ -8,19 +8,50 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Row-count checks already made in this process, by (application, plan, input files' length and time).
+_checked: dict[tuple, int] = {}
+
+
+def _signature(df: DataFrame) -> tuple | None:
+    """What a row count depends on: the session's application, the plan and its input files' state.
+
+    None when the frame does not read files (its rows then cannot be told unchanged).
+    """
+    files = df.inputFiles()
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    state = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        state.append((f, status.getLen(), status.getModificationTime()))
+    return sc.applicationId, df.semanticHash(), tuple(state)
+
 
 def bounded_broadcasts(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
     """Broadcast each frame only when it provably holds at most ``max_rows`` rows.
 
-    One small job checks all frames together: each frame contributes at most
+    One small job checks all unchecked frames together: each contributes at most
     ``max_rows + 1`` one-column rows, so the check stays cheap and bounded even
-    when a lookup has grown far beyond its expected size. A frame past the bound is returned unhinted and
-    its join is left to the planner (shuffled hash or sort-merge join, re-planned
-    adaptively at run time).
+    when a lookup has grown far beyond its expected size. A result is reused
+    while the frame's plan and input files are unchanged. A frame past the bound
+    is returned unhinted and its join is left to the planner (shuffled hash or
+    sort-merge join, re-planned adaptively at run time).
     """
-    tagged = [f.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, f in enumerate(frames)]
-    counts = Counter(r["_i"] for r in reduce(DataFrame.unionAll, tagged).collect())
-    return [F.broadcast(f) if counts.get(i, 0) <= max_rows else f for i, f in enumerate(frames)]
+    keys = [_signature(f) for f in frames]
+    todo = [i for i, k in enumerate(keys) if k is None or k not in _checked]
+    counts: Counter = Counter()
+    if todo:
+        tagged = [frames[i].limit(max_rows + 1).select(F.lit(i).alias("_i")) for i in todo]
+        counts = Counter(r["_i"] for r in reduce(DataFrame.unionAll, tagged).collect())
+        for i in todo:
+            if keys[i] is not None:
+                _checked[keys[i]] = counts.get(i, 0)
+    rows = [counts.get(i, 0) if k is None else _checked[k] for i, k in enumerate(keys)]
+    return [F.broadcast(f) if n <= max_rows else f for f, n in zip(frames, rows)]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -42,3 +42,17 @@ def test_delay_report_scans_its_input_once(spark, sf001):
     text = plan(reports.delay_report(spark, sf001))
     assert len(re.findall(r"FileScan parquet \[[^\]]*\][^\n]*ectrl_flights", text)) == 1
     assert "Expand" in text
+
+
+def test_broadcast_only_below_the_checked_size(spark, tmp_path):
+    from contrail.operators.joins import bounded_broadcast
+
+    path = str(tmp_path / "lookup")
+    spark.range(3).write.parquet(path)
+    small = spark.read.parquet(path)
+    assert "broadcast" in small.hint("broadcast")._jdf.queryExecution().analyzed().toString().lower()
+    hinted = bounded_broadcast(small, 5)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in hinted
+    spark.range(10).write.mode("overwrite").parquet(path)
+    grown = bounded_broadcast(spark.read.parquet(path), 5)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in grown
