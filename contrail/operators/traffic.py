@@ -280,15 +280,21 @@ def monthly_seat_capacity_vs_2019(c: DataFrame, aircraft: DataFrame, cfg: StudyC
             .select(*ROUTE, *YM, "seats", "seats_2019", "ratio"))
 
 
-def distinct_aircraft_by_route_month(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct airframes (``icao24``) per route and month.
-
-    ``kept`` holds eligible raw rows once each (no period duplication). HyperLogLog++
-    sketches merge map-side, so a busy route costs one small sketch per task.
+def distinct_aircraft_by_route_month(kept: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct airframes (``icao24``) per route and month, as ``aircraft_estimate``.
+
+    ``kept`` holds eligible raw rows once each (no period duplication). By
+    default the count is exact: Spark plans it as two aggregations, the first
+    removing repeat flights of an airframe map-side, so only distinct
+    (route, month, airframe) triples are shuffled and no route skews a task. At
+    this grain that is cheaper than a sketch precise enough for a few percent on
+    every row (HyperLogLog++ keeps 16K registers per group at ``rsd=0.01``).
+    ``rsd`` switches to HyperLogLog++ for coarser grains with many more airframes.
     """
+    estimate = F.count_distinct("icao24") if rsd is None else F.approx_count_distinct("icao24", rsd)
     return (with_year_month(kept).where(F.col("month").isNotNull())
             .groupBy(*ROUTE, *YM)
-            .agg(F.approx_count_distinct("icao24", rsd).cast("double").alias("aircraft_estimate")))
+            .agg(estimate.cast("double").alias("aircraft_estimate")))
 
 
 def duration_quantiles_by_route_year(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, accuracy: int = 10000) -> DataFrame:

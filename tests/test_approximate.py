@@ -35,6 +35,17 @@ def test_distinct_aircraft_within_five_percent(spark, data_root, folder):
         assert abs(got[k] - exact) <= 0.05 * exact, (k, got[k], exact)
 
 
+def test_distinct_aircraft_sketch_within_five_percent(spark, data_root):
+    from contrail.operators import cleaning, traffic
+
+    t = jobs.tables(spark, str(data_root / "sf0.01"))
+    kept = cleaning.opensky_with_times(t.opensky, t.region_prefixes, t.aircraft_types)
+    exact = {tuple(r[:4]): r[4] for r in traffic.distinct_aircraft_by_route_month(kept).collect()}
+    sketch = {tuple(r[:4]): r[4] for r in traffic.distinct_aircraft_by_route_month(kept, rsd=0.01).collect()}
+    assert exact.keys() == sketch.keys()
+    assert all(abs(sketch[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_duration_quantiles_within_rank_error(spark, data_root, folder):
     data_dir = str(data_root / folder)
