@@ -1,4 +1,4 @@
--- Exact number of distinct airframes per route and month, over eligible raw rows each counted once.
+-- Distinct airframes per route and month, over eligible raw rows each counted once.
 SELECT origin, destination, CAST(year(firstseen) AS INTEGER) AS year, CAST(month(firstseen) AS INTEGER) AS month,
-       count(DISTINCT icao24) AS aircraft
+       CAST(count(DISTINCT icao24) AS DOUBLE) AS aircraft_estimate
 FROM opensky_with_times WHERE firstseen IS NOT NULL GROUP BY ALL

@@ -65,7 +65,7 @@ def with_shared_steps(body: str, exclude: str = "") -> str:
 # Statements that are building blocks or exact inputs for checking approximate reports.
 HELPERS = {
     "opensky_with_times", "lockdown_periods_parsed", "eurocontrol_with_delays",
-    "exact_distinct_aircraft_by_route_month", "duration_values_by_route_year", "delay_values_by_route_year",
+    "duration_values_by_route_year", "delay_values_by_route_year",
 }
 
 

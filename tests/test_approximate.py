@@ -28,7 +28,7 @@ def test_distinct_aircraft_within_five_percent(spark, data_root, folder):
     if not (data_root / folder).is_dir():
         pytest.skip("no such data folder")
     got = {tuple(r[:4]): r[4] for r in jobs.distinct_aircraft_by_route_month(spark, data_dir).collect()}
-    _, rows = duck_rows(duck(data_dir), statement("exact_distinct_aircraft_by_route_month"))
+    _, rows = duck_rows(duck(data_dir), statement("distinct_aircraft_by_route_month"))
     want = {tuple(r[:4]): r[4] for r in rows}
     assert got.keys() == want.keys()
     for k, exact in want.items():
