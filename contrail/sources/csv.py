@@ -66,6 +66,20 @@ def read_opensky_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                      file_tag(_file_path(), OPENSKY_FILE_TAG).alias("filename"))
 
 
+def read_opensky_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Flight-list files in the raw table layout: every column by header name with its declared
+    type, plus ``source_file`` = the file's path, so the cleaning operators apply unchanged."""
+    header = _header(spark, paths)
+    declared = T.StructType([f for f in schemas.OPENSKY_RAW.fields if f.name != "source_file"])
+    wanted = {"origin", "destination", "typecode", "firstseen", "lastseen"}
+    schema = _typed_by_header(header, T.StructType([f for f in declared.fields if f.name in wanted]))
+    types = {f.name: f.dataType for f in declared.fields}
+    schema = T.StructType([T.StructField(f.name, types.get(f.name, T.StringType())) for f in schema.fields])
+    df = _read_checked(spark, paths, schema)
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in declared.fields], _file_path().alias("source_file"))
+
+
 def feed_column_name(header_name: str) -> str:
     """Provider column name to ours: lower case, runs of spaces and brackets as one '_'."""
     return re.sub(r"[^0-9a-z]+", "_", header_name.lower()).strip("_")
@@ -90,6 +104,24 @@ def read_eurocontrol_csv(spark: SparkSession, paths: str | list[str]) -> DataFra
         file_tag(_file_path(), EUROCONTROL_FILE_TAG).alias("filename"))
 
 
+def read_eurocontrol_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Monthly files in the raw table layout (provider names normalised, declared types), plus
+    ``source_file`` = the file's path, so the cleaning operators apply unchanged."""
+    header = _header(spark, paths)
+    declared = T.StructType([f for f in schemas.EUROCONTROL_RAW.fields if f.name != "source_file"])
+    wanted = {"ectrl_id", "adep", "ades", "ac_type", "filed_off_block_time", "filed_arrival_time",
+              "actual_off_block_time", "actual_arrival_time"}
+    schema = _typed_by_header(header, T.StructType([f for f in declared.fields if f.name in wanted]),
+                              feed_column_name)
+    types = {f.name: f.dataType for f in declared.fields}
+    schema = T.StructType([T.StructField(f.name, types.get(feed_column_name(f.name), T.StringType()))
+                           for f in schema.fields])
+    df = _read_checked(spark, paths, schema)
+    df = df.toDF(*[feed_column_name(h) for h in df.columns])
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in declared.fields], _file_path().alias("source_file"))
+
+
 def read_region_prefixes(spark: SparkSession, path: str) -> DataFrame:
     """The ';'-separated region prefix list (byte-order mark and CRLF handled)."""
     return _read_checked(spark, path, schemas.REGION_PREFIXES, sep=";")
@@ -180,10 +212,12 @@ __all__ = [
     "read_csv_by_header",
     "read_csv_by_position",
     "read_eurocontrol_csv",
+    "read_eurocontrol_raw_csv",
     "read_lockdown_periods",
     "read_lockdown_periods_text",
     "read_matching_files",
     "read_opensky_csv",
+    "read_opensky_raw_csv",
     "read_region_prefixes",
     "union_by_name",
 ]
