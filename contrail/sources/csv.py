@@ -66,20 +66,6 @@ def read_opensky_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                      file_tag(_file_path(), OPENSKY_FILE_TAG).alias("filename"))
 
 
-def read_opensky_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Flight-list files in the raw table layout: every column by header name with its declared
-    type, plus ``source_file`` = the file's path, so the cleaning operators apply unchanged."""
-    header = _header(spark, paths)
-    declared = T.StructType([f for f in schemas.OPENSKY_RAW.fields if f.name != "source_file"])
-    wanted = {"origin", "destination", "typecode", "firstseen", "lastseen"}
-    schema = _typed_by_header(header, T.StructType([f for f in declared.fields if f.name in wanted]))
-    types = {f.name: f.dataType for f in declared.fields}
-    schema = T.StructType([T.StructField(f.name, types.get(f.name, T.StringType())) for f in schema.fields])
-    df = _read_checked(spark, paths, schema)
-    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in declared.fields], _file_path().alias("source_file"))
-
-
 def feed_column_name(header_name: str) -> str:
     """Provider column name to ours: lower case, runs of spaces and brackets as one '_'."""
     return re.sub(r"[^0-9a-z]+", "_", header_name.lower()).strip("_")
@@ -104,22 +90,47 @@ def read_eurocontrol_csv(spark: SparkSession, paths: str | list[str]) -> DataFra
         file_tag(_file_path(), EUROCONTROL_FILE_TAG).alias("filename"))
 
 
-def read_eurocontrol_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Monthly files in the raw table layout (provider names normalised, declared types), plus
-    ``source_file`` = the file's path, so the cleaning operators apply unchanged."""
-    header = _header(spark, paths)
-    declared = T.StructType([f for f in schemas.EUROCONTROL_RAW.fields if f.name != "source_file"])
-    wanted = {"ectrl_id", "adep", "ades", "ac_type", "filed_off_block_time", "filed_arrival_time",
-              "actual_off_block_time", "actual_arrival_time"}
-    schema = _typed_by_header(header, T.StructType([f for f in declared.fields if f.name in wanted]),
-                              feed_column_name)
+# Columns each feed's cleaning needs; the others are read when present and NULL otherwise.
+_FEEDS = {
+    "opensky": (schemas.OPENSKY_RAW, {"origin", "destination", "typecode", "firstseen", "lastseen"}),
+    "eurocontrol": (schemas.EUROCONTROL_RAW, {"ectrl_id", "adep", "ades", "ac_type", "filed_off_block_time",
+                                              "filed_arrival_time", "actual_off_block_time", "actual_arrival_time"}),
+}
+
+
+def raw_layout_schema(header: list[str], feed: str) -> T.StructType:
+    """Read schema for a delivered file with ``header``: declared types bound by (normalised) name."""
+    declared, needed = _FEEDS[feed]
+    rename = feed_column_name if feed == "eurocontrol" else (lambda n: n)
     types = {f.name: f.dataType for f in declared.fields}
-    schema = T.StructType([T.StructField(f.name, types.get(feed_column_name(f.name), T.StringType()))
-                           for f in schema.fields])
-    df = _read_checked(spark, paths, schema)
-    df = df.toDF(*[feed_column_name(h) for h in df.columns])
+    _typed_by_header(header, T.StructType([f for f in declared.fields if f.name in needed]), rename)
+    return T.StructType([T.StructField(h, types.get(rename(h), T.StringType())) for h in header])
+
+
+def to_raw_layout(df: DataFrame, feed: str) -> DataFrame:
+    """Columns of the raw table in its order (missing ones NULL), ``source_file`` = the file's path."""
+    declared, _ = _FEEDS[feed]
+    if feed == "eurocontrol":
+        df = df.toDF(*[feed_column_name(h) for h in df.columns])
     return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in declared.fields], _file_path().alias("source_file"))
+                       for f in declared.fields if f.name != "source_file"], _file_path().alias("source_file"))
+
+
+def read_raw_csv(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
+    """Delivered files of ``feed`` ('opensky' or 'eurocontrol') in the raw table layout, so the
+    cleaning operators apply unchanged; ``source_file`` is the path each row was read from."""
+    schema = raw_layout_schema(_header(spark, paths), feed)
+    return to_raw_layout(_read_checked(spark, paths, schema), feed)
+
+
+def read_opensky_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Flight-list files in the raw table layout (see :func:`read_raw_csv`)."""
+    return read_raw_csv(spark, paths, "opensky")
+
+
+def read_eurocontrol_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Monthly files in the raw table layout, provider names normalised (see :func:`read_raw_csv`)."""
+    return read_raw_csv(spark, paths, "eurocontrol")
 
 
 def read_region_prefixes(spark: SparkSession, path: str) -> DataFrame:
@@ -218,6 +229,9 @@ __all__ = [
     "read_matching_files",
     "read_opensky_csv",
     "read_opensky_raw_csv",
+    "read_raw_csv",
+    "raw_layout_schema",
+    "to_raw_layout",
     "read_region_prefixes",
     "union_by_name",
 ]

@@ -4,6 +4,7 @@ from contrail.streaming.flights import (
     append_to_table,
     keep_aggregate_current,
     read_current_aggregate,
+    read_delivered_stream,
     read_flight_files,
     stream_clean_eurocontrol,
     stream_clean_opensky,
@@ -15,6 +16,7 @@ __all__ = [
     "append_to_table",
     "keep_aggregate_current",
     "read_current_aggregate",
+    "read_delivered_stream",
     "read_flight_files",
     "stream_clean_eurocontrol",
     "stream_clean_opensky",

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.operators import cleaning, delays, traffic
+from contrail.sources import csv as csv_sources
 
 VERSION = "batch_id"
 
@@ -37,6 +38,24 @@ def read_flight_files(spark: SparkSession, landing_dir: str, schema: T.StructTyp
     return reader.parquet(landing_dir)
 
 
+def read_delivered_stream(spark: SparkSession, landing_dir: str, feed: str, header: list[str] | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of delivered CSV files of ``feed`` ('opensky' or 'eurocontrol') in the raw table layout.
+
+    Columns bind by the files' header names: ``header`` gives them in file order,
+    or is taken from a file already in ``landing_dir``. Every arriving file's
+    header is checked against it, so a file with another layout fails the
+    micro-batch instead of being read by position. ``source_file`` is each row's file path.
+    """
+    if header is None:
+        header = spark.read.options(header="true", escape='"').csv(landing_dir).columns
+    reader = (spark.readStream.schema(csv_sources.raw_layout_schema(header, feed))
+              .options(header="true", enforceSchema="false", escape='"'))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return csv_sources.to_raw_layout(reader.csv(landing_dir), feed)
+
+
 def stream_clean_opensky(raw_stream: DataFrame, prefixes: DataFrame, aircraft: DataFrame, periods_raw: DataFrame,
                          cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cleaned observed flights from a stream of raw rows (same rules and columns as batch)."""

@@ -72,3 +72,25 @@ def test_stream_cleaning_and_counts_survive_restart(spark, tmp_path):
     assert _sorted(got) == _sorted(want)
     april = [r for r in got.collect() if r.origin == "EHAM" and r.month == 4]
     assert april[0].flights == 4
+
+
+def test_delivered_csv_stream_tags_rows_with_their_file(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "icao24,typecode,origin,destination,firstseen,lastseen\n"
+    (landing / "flightlist_20200301_20200331.csv").write_text(
+        header + "abc,B738,EHAM,LFPG,2020-03-15 10:00:00+00:00,2020-03-15 11:00:00+00:00\n")
+    prefixes, aircraft, periods = b.lookups(spark)
+    raw = streams.read_delivered_stream(spark, str(landing), "opensky")
+    cleaned = streams.stream_clean_opensky(raw, prefixes, aircraft, periods)
+    q = streams.append_to_table(cleaned, str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    q.awaitTermination(300)
+    (landing / "flightlist_20200401_20200430.csv").write_text(
+        header + "abd,A320,EHRD,EGLL,2020-04-02 10:00:00+00:00,2020-04-02 10:50:00+00:00\n")
+    raw = streams.read_delivered_stream(spark, str(landing), "opensky")
+    q = streams.append_to_table(streams.stream_clean_opensky(raw, prefixes, aircraft, periods),
+                                str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    q.awaitTermination(300)
+    rows = spark.read.schema(schemas.CLEANED_FLIGHTS).parquet(str(tmp_path / "table")).collect()
+    assert sorted((r.origin, r.time_difference, r.filename, r.lockdown_name) for r in rows) == [
+        ("EHAM", 3600, "20200301_20200331", "L1"), ("EHRD", 3000, "20200401_20200430", "L1")]
