@@ -26,7 +26,7 @@ def test_origin_filters_reach_the_scan(spark, sf001):
     assert "callsign" not in scan and "latitude_1" not in scan
 
 
-def test_no_plan_runs_python(spark, sf001):
+def test_no_plan_runs_python_or_pairs_rows(spark, sf001):
     names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))]
     skip = {"tables", "cleaned_flights", "cleaned_delays", "validate_opensky_rows", "validate_eurocontrol_rows",
             "load_study_tables", "scratch_path", "use_utc"}
@@ -36,6 +36,7 @@ def test_no_plan_runs_python(spark, sf001):
         job = getattr(jobs, name)
         text = plan(job(spark, sf001))
         assert "EvalPython" not in text and "PythonUDF" not in text, name
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, name
 
 
 def test_delay_report_scans_its_input_once(spark, sf001):
