@@ -12,11 +12,13 @@ routes and months, so the state stays small however many flights arrive, and
 no watermark is set: a late row (a flight delivered in a later month's file)
 still updates its month. Each micro-batch writes the complete result as a new
 version of the result table, named after the batch id, so a batch replayed
-after a failure rewrites the same version instead of adding to it.
+after a failure finds that version already in place instead of adding to it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,9 +98,23 @@ def append_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, avai
 
 def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Maintain a streaming aggregation's complete result as versioned snapshots under ``table_dir``."""
+    """Maintain a streaming aggregation's complete result as versioned snapshots under ``table_dir``.
+
+    Each snapshot is written to a hidden staging folder and renamed into place,
+    so readers never see a half-written version; a batch replayed after a
+    failure finds its version already complete and leaves it as it is.
+    """
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/{VERSION}={batch_id}")
+        sc = batch.sparkSession.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+        final = hadoop_path(f"{table_dir}/{VERSION}={batch_id}")
+        fs = final.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.exists(final):
+            return
+        staging = f"{table_dir}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(staging)
+        if not fs.rename(hadoop_path(staging), final):
+            raise RuntimeError(f"could not move snapshot {staging} into place")
 
     writer = (aggregate.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_version))
