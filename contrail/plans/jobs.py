@@ -207,6 +207,12 @@ def delays_by_aircraft(spark: SparkSession, data_dir: str, cfg: StudyConfig = DE
     return delays.delays_by_aircraft(cleaned_delays(tables(spark, data_dir), cfg))
 
 
+def delay_report(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All four yearly delay reports (departure, destination, routes, aircraft) for both cohorts,
+    aggregated in one scan; ``report`` names each row's report."""
+    return delays.delay_report(cleaned_delays(tables(spark, data_dir), cfg))
+
+
 def elapsed_duration_by_route(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Yearly mean true gate-to-gate time per route and cohort."""
     return delays.elapsed_duration_by_route(cleaned_delays(tables(spark, data_dir), cfg))

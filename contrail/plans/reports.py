@@ -140,10 +140,3 @@ def run_full_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cleaned_rows = [("cleaned_opensky_flights", f"{out}/cleaned/opensky_flights", cleaned.count()),
                     ("cleaned_eurocontrol_flights", f"{out}/cleaned/eurocontrol_flights", cleaned_e.count())]
     return spark.createDataFrame(cleaned_rows + manifest + compacted, MANIFEST_SCHEMA)
-
-
-def delay_report(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All four yearly delay reports (departure, destination, routes, aircraft) for both cohorts,
-    aggregated in one scan; ``report`` names each row's report."""
-    return delays.delay_report(jobs.cleaned_delays(jobs.tables(spark, data_dir), cfg))
-

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from contrail.plans import jobs, reports
+from contrail.plans import jobs
 
 
 def plan(df) -> str:
@@ -40,7 +40,7 @@ def test_no_plan_runs_python_or_pairs_rows(spark, sf001):
 
 
 def test_delay_report_scans_its_input_once(spark, sf001):
-    text = plan(reports.delay_report(spark, sf001))
+    text = plan(jobs.delay_report(spark, sf001))
     assert len(re.findall(r"FileScan parquet \[[^\]]*\][^\n]*ectrl_flights", text)) == 1
     assert "Expand" in text
 
