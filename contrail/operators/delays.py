@@ -230,3 +230,27 @@ def operator_route_share(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("origin", "destination", "year", COHORT)
     return (per_operator.withColumn("route_flights", F.sum("flights").over(w))
             .withColumn("share", F.col("flights") / F.col("route_flights")))
+
+
+# Departure delay bands in seconds: early, within 15 minutes, 15 to 60 minutes, over an hour.
+DELAY_BANDS = (("early", None, 0), ("within_15", 0, 900), ("from_15_to_60", 900, 3600), ("over_60", 3600, None))
+
+
+def delay_distribution_by_lockdown(e: DataFrame, periods_raw: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Departure delays per route in bands, inside versus outside lockdown periods.
+
+    Cohorts as in :func:`lockdown_delay_comparison` (a flight counts once);
+    ``unknown`` counts flights without a departure delay.
+    """
+    tagged = tag_periods(e, periods_raw, "actual_departure", "_period", overlap="latest", cfg=cfg)
+    d = F.col("delay_departure")
+    bands = []
+    for name, lo, hi in DELAY_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (d >= lo)
+        if hi is not None:
+            cond = cond & (d < hi)
+        bands.append(F.count_if(d.isNotNull() & cond).alias(name))
+    return (tagged.groupBy("origin", "destination", (F.col("_period") != "").alias("in_lockdown"))
+            .agg(F.count(F.lit(1)).alias("flights"), *bands, F.count_if(d.isNull()).alias("unknown")))

@@ -297,6 +297,19 @@ def distinct_aircraft_by_route_month(kept: DataFrame, rsd: float | None = None)
             .agg(estimate.cast("double").alias("aircraft_estimate")))
 
 
+def airframe_utilisation_by_month(kept: DataFrame) -> DataFrame:
+    """Flights, distinct airframes and flights per airframe per origin and month.
+
+    ``kept`` holds eligible raw rows once each, so a flight inside two periods
+    counts once; rows without a month are left out. Separates fewer aircraft
+    from fewer rotations per aircraft.
+    """
+    return (with_year_month(kept).where(F.col("month").isNotNull())
+            .groupBy("origin", *YM)
+            .agg(F.count(F.lit(1)).alias("flights"), F.count_distinct("icao24").alias("airframes"))
+            .withColumn("flights_per_airframe", F.col("flights") / F.col("airframes")))
+
+
 def duration_quantiles_by_route_year(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of flight time below the cap, per route and year.
 

@@ -180,6 +180,13 @@ def distinct_aircraft_by_route_month(spark: SparkSession, data_dir: str, cfg: St
     return traffic.distinct_aircraft_by_route_month(kept)
 
 
+def airframe_utilisation_by_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flights, distinct airframes and flights per airframe per origin and month."""
+    t = tables(spark, data_dir)
+    return traffic.airframe_utilisation_by_month(
+        cleaning.opensky_with_times(t.opensky, t.region_prefixes, t.aircraft_types, cfg))
+
+
 def duration_quantiles_by_route_year(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate median and 90th percentile of flight time per route and year."""
     return traffic.duration_quantiles_by_route_year(cleaned_flights(tables(spark, data_dir), cfg), cfg)
@@ -231,6 +238,12 @@ def lockdown_delay_comparison(spark: SparkSession, data_dir: str, cfg: StudyConf
     return delays.lockdown_delay_comparison(cleaned_delays(t, cfg), t.lockdown_periods, cfg)
 
 
+def delay_distribution_by_lockdown(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Departure delays per route in bands, inside versus outside lockdown periods."""
+    t = tables(spark, data_dir)
+    return delays.delay_distribution_by_lockdown(cleaned_delays(t, cfg), t.lockdown_periods, cfg)
+
+
 def operator_route_share(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each operator's share of its route's eligible flights per year and cohort."""
     t = tables(spark, data_dir)
