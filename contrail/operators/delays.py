@@ -254,3 +254,17 @@ def delay_distribution_by_lockdown(e: DataFrame, periods_raw: DataFrame, cfg: St
         bands.append(F.count_if(d.isNotNull() & cond).alias(name))
     return (tagged.groupBy("origin", "destination", (F.col("_period") != "").alias("in_lockdown"))
             .agg(F.count(F.lit(1)).alias("flights"), *bands, F.count_if(d.isNull()).alias("unknown")))
+
+
+def unflown_filings_by_route_month(rows: DataFrame) -> DataFrame:
+    """Filed flights per route and month of filed off-block time, and those with no actual off-block time.
+
+    ``rows`` are rows of ``eurocontrol_with_delays``; a filing never flown (or
+    whose flown time was not delivered) is a proxy for a cancellation. Rows
+    without a readable filed off-block time are left out.
+    """
+    day = utc_date("filed_off_block")
+    return (rows.where(F.col("filed_off_block").isNotNull())
+            .groupBy("origin", "destination", F.year(day).alias("year"), F.month(day).alias("month"))
+            .agg(F.count(F.lit(1)).alias("filed"), F.count_if(F.col("actual_off_block").isNull()).alias("unflown"))
+            .withColumn("unflown_share", F.col("unflown") / F.col("filed")))

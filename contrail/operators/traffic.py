@@ -205,6 +205,20 @@ def monthly_traffic_vs_2019(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) ->
              .select(*ROUTE, *YM, "flights", "flights_2019", "ratio"))
 
 
+def route_recovery_month(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, share: float = 0.9) -> DataFrame:
+    """Per route, the first month after the COVID window whose flights reach ``share`` of the same
+    month of the baseline year (months with baseline flights only); routes that never do are absent."""
+    after = F.add_months(F.trunc(F.lit(cfg.covid_end).cast("date"), "month"), 1)
+    months = (monthly_traffic_vs_2019(c, cfg)
+              .where((F.col("flights_2019") > 0) & (F.col("flights") >= F.col("flights_2019") * share)
+                     & (month_start("year", "month") >= after))
+              .withColumn("_key", F.col("year") * 100 + F.col("month")))
+    first = months.groupBy(*ROUTE).agg(F.min("_key").alias("_key"))
+    return (months.join(first, [*ROUTE, "_key"])
+            .select(*ROUTE, F.format_string("%04d-%02d", "year", "month").alias("recovery_month"),
+                    "flights", "flights_2019"))
+
+
 def lockdown_period_summary(c: DataFrame, periods_raw: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per period: its days, flights, flights per day and mean flight time (no cap)."""
     per_name = (c.where(F.col("lockdown_name") != "")

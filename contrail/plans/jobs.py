@@ -145,6 +145,11 @@ def monthly_traffic_vs_2019(spark: SparkSession, data_dir: str, cfg: StudyConfig
     return traffic.monthly_traffic_vs_2019(cleaned_flights(tables(spark, data_dir), cfg), cfg)
 
 
+def route_recovery_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per route, the first month after the COVID window back at 90 % of the same month of 2019."""
+    return traffic.route_recovery_month(cleaned_flights(tables(spark, data_dir), cfg), cfg)
+
+
 def lockdown_period_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per lockdown period: flights, flights per day and mean flight time."""
     t = tables(spark, data_dir)
@@ -244,6 +249,13 @@ def delay_distribution_by_lockdown(spark: SparkSession, data_dir: str, cfg: Stud
     return delays.delay_distribution_by_lockdown(cleaned_delays(t, cfg), t.lockdown_periods, cfg)
 
 
+def unflown_filings_by_route_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Filed flights per route and month, and the share never flown (no actual off-block time)."""
+    t = tables(spark, data_dir)
+    return delays.unflown_filings_by_route_month(
+        cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))
+
+
 def operator_route_share(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each operator's share of its route's eligible flights per year and cohort."""
     t = tables(spark, data_dir)
