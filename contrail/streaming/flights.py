@@ -97,13 +97,17 @@ def append_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, avai
 
 
 def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
-                           processing_time: str | None = None) -> StreamingQuery:
+                           processing_time: str | None = None, keep: int = 2) -> StreamingQuery:
     """Maintain a streaming aggregation's complete result as versioned snapshots under ``table_dir``.
 
     Each snapshot is written to a hidden staging folder and renamed into place,
     so readers never see a half-written version; a batch replayed after a
-    failure finds its version already complete and leaves it as it is.
+    failure finds its version already complete and leaves it as it is. Of the
+    versions this query writes, only the latest ``keep`` stay; versions from
+    earlier runs are left alone.
     """
+    written: list = []
+
     def write_version(batch: DataFrame, batch_id: int) -> None:
         sc = batch.sparkSession.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
@@ -115,6 +119,9 @@ def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir:
         batch.write.parquet(staging)
         if not fs.rename(hadoop_path(staging), final):
             raise RuntimeError(f"could not move snapshot {staging} into place")
+        written.append(final)
+        while len(written) > keep:
+            fs.delete(written.pop(0), True)
 
     writer = (aggregate.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_version))

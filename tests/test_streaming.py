@@ -72,6 +72,8 @@ def test_stream_cleaning_and_counts_survive_restart(spark, tmp_path):
     assert _sorted(got) == _sorted(want)
     april = [r for r in got.collect() if r.origin == "EHAM" and r.month == 4]
     assert april[0].flights == 4
+    versions = [f for f in os.listdir(tmp_path / "counts") if f.startswith("batch_id=")]
+    assert 1 <= len(versions) <= 4  # two runs, each keeping its two latest snapshots
 
 
 def test_delivered_csv_stream_tags_rows_with_their_file(spark, tmp_path):
