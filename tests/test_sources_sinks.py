@@ -157,3 +157,17 @@ def test_matching_files_and_compaction(spark, tmp_path):
     assert lines[0] == "code,n" and sorted(lines[1:]) == sorted(f"E{i:03d},{i}" for i in range(20))
     assert sorted(os.listdir(report)) == before
     assert sorted(f for f in os.listdir(tmp_path / "res") if not f.startswith(".")) == ["report.csv"]
+
+
+def test_rerunning_one_file_tag_replaces_only_its_rows(spark, tmp_path):
+    from contrail.sinks import read_file_partitioned, replace_file_partitions
+
+    table = str(tmp_path / "cleaned_by_file")
+    march = [r for r in CLEANED if r[5] == "20200301_20200331"]
+    untagged = [r for r in CLEANED if r[5] == ""]
+    replace_file_partitions(spark.createDataFrame(march, schemas.CLEANED_FLIGHTS), table)
+    replace_file_partitions(spark.createDataFrame(untagged, schemas.CLEANED_FLIGHTS), table)
+    rerun = [march[0], march[0]]
+    replace_file_partitions(spark.createDataFrame(rerun, schemas.CLEANED_FLIGHTS), table)
+    got = sorted(map(tuple, read_file_partitioned(spark, table).collect()), key=str)
+    assert got == sorted(rerun + untagged, key=str)
