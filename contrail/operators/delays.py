@@ -268,3 +268,22 @@ def unflown_filings_by_route_month(rows: DataFrame) -> DataFrame:
             .groupBy("origin", "destination", F.year(day).alias("year"), F.month(day).alias("month"))
             .agg(F.count(F.lit(1)).alias("filed"), F.count_if(F.col("actual_off_block").isNull()).alias("unflown"))
             .withColumn("unflown_share", F.col("unflown") / F.col("filed")))
+
+
+def segment_traffic_vs_2019(rows: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly eligible flights per market segment after the baseline year, against the same month of it.
+
+    ``rows`` are rows of ``eurocontrol_with_delays``, dated by actual departure
+    (rows without one are left out); a NULL segment is its own group. The
+    baseline lookup is a window over the per-segment monthly aggregate.
+    """
+    day = utc_date("actual_departure")
+    monthly = (rows.where(F.col("actual_departure").isNotNull())
+               .groupBy(F.col("statfor_market_segment").alias("segment"), F.year(day).alias("year"),
+                        F.month(day).alias("month"))
+               .agg(F.count(F.lit(1)).alias("flights")))
+    w = Window.partitionBy("segment", "month")
+    base = F.coalesce(F.max(F.when(F.col("year") == cfg.baseline_year, F.col("flights"))).over(w), F.lit(0))
+    return (monthly.withColumn("flights_2019", base.cast("long"))
+            .where(F.col("year") > cfg.baseline_year)
+            .withColumn("ratio", F.when(F.col("flights_2019") != 0, F.col("flights") / F.col("flights_2019"))))

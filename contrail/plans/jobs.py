@@ -256,6 +256,13 @@ def unflown_filings_by_route_month(spark: SparkSession, data_dir: str, cfg: Stud
         cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))
 
 
+def segment_traffic_vs_2019(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly eligible flights per market segment against the same month of the baseline year."""
+    t = tables(spark, data_dir)
+    return delays.segment_traffic_vs_2019(
+        cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg), cfg)
+
+
 def operator_route_share(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each operator's share of its route's eligible flights per year and cohort."""
     t = tables(spark, data_dir)
