@@ -9,7 +9,6 @@ from contrail.functions.columns import (
     parse_opensky_time,
     seconds_between,
     utc_midnight,
-    year_month_key,
 )
 
 __all__ = [
@@ -21,5 +20,4 @@ __all__ = [
     "parse_opensky_time",
     "seconds_between",
     "utc_midnight",
-    "year_month_key",
 ]

@@ -76,9 +76,3 @@ def file_tag(path: str | Column, pattern: str) -> Column:
 def month_start(year: str | Column, month: str | Column) -> Column:
     """First day of a calendar month as a date."""
     return F.make_date(_col(year), _col(month), F.lit(1))
-
-
-def year_month_key(ts: str | Column) -> Column:
-    """Sortable integer yyyymm of a timestamp."""
-    t = _col(ts)
-    return F.year(t) * 100 + F.month(t)

@@ -45,13 +45,6 @@ def parse_periods(raw: DataFrame) -> DataFrame:
     )
 
 
-def period_bounds(raw: DataFrame) -> DataFrame:
-    """Periods with both bounds as 00:00 UTC timestamps."""
-    p = parse_periods(raw)
-    return p.select("lockdown_name", utc_midnight(F.col("start_date")).alias("start_date"),
-                    utc_midnight(F.col("end_date")).alias("end_date"))
-
-
 def period_calendar(raw: DataFrame, whole_end_day: bool = False, overlap: str = "all") -> DataFrame:
     """One row per (day, at_midnight, period) saying which periods a flight starting then falls in.
 
