@@ -219,6 +219,23 @@ def route_recovery_month(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, share:
                     "flights", "flights_2019"))
 
 
+def weekday_profile_by_lockdown(c_once: DataFrame) -> DataFrame:
+    """Flights per route, ISO weekday (Monday = 1) and lockdown cohort, with their share of the
+    route's flights in that cohort.
+
+    ``c_once`` holds cleaned flights with one row per flight (the ``overlap='latest'``
+    cleaning), so a flight in two overlapping periods counts once; rows without a
+    time are left out. The share window runs over the per-weekday aggregate.
+    """
+    day = utc_date("firstseen")
+    per_day = (c_once.where(F.col("firstseen").isNotNull())
+               .groupBy(*ROUTE, lockdown_flag().alias("in_lockdown"),
+                        ((F.dayofweek(day) + 5) % 7 + 1).alias("weekday"))
+               .agg(F.count(F.lit(1)).alias("flights")))
+    w = Window.partitionBy(*ROUTE, "in_lockdown")
+    return per_day.withColumn("share", F.col("flights") / F.sum("flights").over(w))
+
+
 def lockdown_period_summary(c: DataFrame, periods_raw: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per period: its days, flights, flights per day and mean flight time (no cap)."""
     per_name = (c.where(F.col("lockdown_name") != "")

@@ -150,6 +150,11 @@ def route_recovery_month(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return traffic.route_recovery_month(cleaned_flights(tables(spark, data_dir), cfg), cfg)
 
 
+def weekday_profile_by_lockdown(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flights per route and weekday inside versus outside lockdowns, with each weekday's share."""
+    return traffic.weekday_profile_by_lockdown(cleaned_flights(tables(spark, data_dir), cfg, overlap="latest"))
+
+
 def lockdown_period_summary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per lockdown period: flights, flights per day and mean flight time."""
     t = tables(spark, data_dir)

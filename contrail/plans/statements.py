@@ -19,6 +19,7 @@ SHARED_STEPS = (
     "opensky_with_times",
     "lockdown_periods_parsed",
     "clean_opensky_flights",
+    "clean_opensky_latest_overlap",
     "eurocontrol_with_delays",
     "clean_eurocontrol_flights",
 )
