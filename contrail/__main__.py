@@ -1,11 +1,10 @@
 """Command line: run one report or the whole study on a folder of tables.
 
-    spark-submit -m contrail list
-    spark-submit -m contrail report delays_by_route /data/tables /out/delays_by_route
-    spark-submit -m contrail study /data/tables /out/study
+    python -m contrail list
+    python -m contrail report delays_by_route /data/tables /out/delays_by_route
+    spark-submit --py-files contrail.zip contrail/__main__.py study /data/tables /out/study
 
-(or ``python -m contrail ...`` for a local session). Reports are written as CSV
-folders with a header; an existing output folder is an error.
+Reports are written as CSV folders with a header; an existing output folder is an error.
 """
 
 from __future__ import annotations
