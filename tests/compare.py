@@ -52,11 +52,16 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list
     return names, [tuple(_value(v) for v in row) for row in cur.fetchall()]
 
 
+def spark_rows(spark_df) -> list[tuple]:
+    """Rows as Python values through Arrow: integers stay integers even beside NULLs."""
+    table = spark_df.toArrow()
+    return [tuple(_value(v) for v in row.values()) for row in table.to_pylist()]
+
+
 def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]], ordered: bool = False) -> None:
-    got_pdf = spark_df.toPandas()
     names, want = expected
-    assert list(got_pdf.columns) == names, (list(got_pdf.columns), names)
-    got = rows_of(got_pdf)
+    assert spark_df.columns == names, (spark_df.columns, names)
+    got = spark_rows(spark_df)
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
