@@ -15,7 +15,7 @@ WRITES_TABLES = {"validate_opensky_rows", "validate_eurocontrol_rows"}
 
 def _folders():
     root = os.environ.get("TEST_DATA_DIR", "")
-    return [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(root, f))] or ["sf0.01"]
+    return [f for f in ("sf0.001", "sf0.01", "odd") if os.path.isdir(os.path.join(root, f))] or ["sf0.01"]
 
 
 @pytest.mark.parametrize("folder", _folders())
