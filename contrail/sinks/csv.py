@@ -10,6 +10,7 @@ are kept (Spark's CSV writer trims them by default), because codes such as
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +58,7 @@ def write_split_by_name(df: DataFrame, out_dir: str, name_col: str, mode: str =
     for status in fs.listStatus(staging_path):
         folder = status.getPath().getName()
         if status.isDirectory() and folder.startswith(prefix):
-            name = jvm.org.apache.hadoop.fs.Path(folder[len(prefix):]).getName()
-            name = jvm.java.net.URLDecoder.decode(name, "UTF-8")
+            name = unquote(folder[len(prefix):])
             target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
             if fs.exists(target) and mode == "errorifexists":
                 raise FileExistsError(f"{out_dir}/{name}")

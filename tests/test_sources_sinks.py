@@ -171,3 +171,12 @@ def test_rerunning_one_file_tag_replaces_only_its_rows(spark, tmp_path):
     replace_file_partitions(spark.createDataFrame(rerun, schemas.CLEANED_FLIGHTS), table)
     got = sorted(map(tuple, read_file_partitioned(spark, table).collect()), key=str)
     assert got == sorted(rerun + untagged, key=str)
+
+
+def test_split_by_name_keeps_unusual_names(spark, tmp_path):
+    df = spark.createDataFrame([("a+b c", 1), ("x%y:z", 2), ("plain", 3)], "name string, n int")
+    out = tmp_path / "split"
+    sinks.write_split_by_name(df, str(out), "name")
+    assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == ["a+b c", "plain", "x%y:z"]
+    back = spark.read.schema("n int").options(header="true").csv(str(out / "a+b c"))
+    assert [r.n for r in back.collect()] == [1]
