@@ -69,8 +69,10 @@ def expand_copies(groups: DataFrame, chunk: int = 100_000, parallelism: int | No
 
 
 def _failed(checks: dict[str, Column]) -> Column:
-    arr = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()])
-    return F.filter(arr, lambda x: x.isNotNull())
+    """Names of the checks whose condition holds, in check order (a NULL condition does not fail)."""
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(empty)
+                      for name, cond in checks.items()])
 
 
 def _summary(flagged_groups: DataFrame, names: tuple[str, ...], counts: dict[str, Column]) -> DataFrame:
@@ -83,7 +85,8 @@ def _summary(flagged_groups: DataFrame, names: tuple[str, ...], counts: dict[str
 
 def _rows_from_groups(groups: DataFrame, base: str, extra: dict[str, Column], raw_columns: list[str]) -> DataFrame:
     rows = expand_copies(groups)
-    extras = [F.when(cond, F.array(F.lit(name))).otherwise(F.array()) for name, cond in extra.items()]
+    extras = [F.when(cond, F.array(F.lit(name))).otherwise(F.array().cast("array<string>"))
+              for name, cond in extra.items()]
     failed = F.concat(F.col(base), *extras) if extras else F.col(base)
     return rows.select(*raw_columns, failed.alias("failed_checks"))
 
