@@ -128,3 +128,15 @@ def test_funnel_never_grows_and_ends_at_cleaned_rows(spark, sf001):
     assert funnel[("opensky", 0)] == t.opensky.count()
     unknown = jobs.unknown_aircraft_types(spark, sf001)
     assert unknown.where(F.col("typecode").isNull()).count() == 0
+
+
+def test_a_hot_copy_group_is_expanded_by_several_tasks(spark):
+    # One made-up row repeated 250,000 times, as if a third of a feed were copies of it.
+    raw = spark.range(250_000).select(F.lit("EHAM").alias("origin"), F.lit("LFPG").alias("destination"))
+    groups = quality.copy_groups(raw)
+    assert groups.count() == 1
+    rows = quality.expand_copies(groups)
+    per_task = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 250_000
+    assert len(per_task) >= 3 and max(r["count"] for r in per_task) <= 100_000
+    assert rows.select("_copy").distinct().count() == 250_000
