@@ -83,3 +83,26 @@ def test_time_parsing_agrees_with_python(spark, parts):
     want = [python(*p) for p in parts]
     assert [r[0] for r in got] == want
     assert [r[1] for r in got] == want
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from contrail.operators import delays
+
+    t = jobs.tables(spark, sf001)
+
+    def results():
+        c = jobs.cleaned_flights(t)
+        e = jobs.cleaned_delays(t)
+        return [sorted(map(tuple, df.collect()), key=str) for df in (
+            traffic.monthly_departures_all_origins(c), traffic.daily_flight_counts(c),
+            traffic.lockdown_period_summary(c, t.lockdown_periods), traffic.route_traffic_drop_ranking(c),
+            delays.delays_by_route(e), delays.monthly_delays_by_origin(e),
+            c.groupBy("lockdown_name", "is_during_covid").count())]
+
+    utc = results()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far_east = results()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert far_east == utc
