@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.functions.columns import month_start, utc_midnight
+from contrail.functions.columns import month_start, parse_opensky_time, utc_midnight
+from contrail.operators.eligibility import keep_eligible
 from contrail.operators.joins import bounded_broadcast
 from contrail.operators.periods import lockdown_flag, parse_periods, utc_date
 
@@ -341,6 +342,29 @@ def airframe_utilisation_by_month(kept: DataFrame) -> DataFrame:
             .withColumn("flights_per_airframe", F.col("flights") / F.col("airframes")))
 
 
+def route_direction_balance(raw: DataFrame, prefixes: DataFrame, aircraft: DataFrame,
+                            cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flights out of and back into each Dutch airport per partner airport and month.
+
+    Outbound flights follow the eligibility rules; inbound ones follow the same
+    rules with origin and destination swapped (from a listed region into a Dutch
+    airport that is not excluded). A domestic flight counts out for one airport
+    and in for the other. Rows without a readable first time are left out;
+    ``balance`` = out - in.
+    """
+    out = (keep_eligible(raw, prefixes, aircraft, cfg)
+           .select(F.col("origin").alias("airport"), F.col("destination").alias("partner"),
+                   "firstseen", F.lit(True).alias("_out")))
+    back = (keep_eligible(raw, prefixes, aircraft, cfg, origin="destination", destination="origin")
+            .select(F.col("destination").alias("airport"), F.col("origin").alias("partner"),
+                    "firstseen", F.lit(False).alias("_out")))
+    both = with_year_month(out.unionByName(back).withColumn("firstseen", parse_opensky_time("firstseen")))
+    return (both.where(F.col("month").isNotNull())
+            .groupBy("airport", "partner", *YM)
+            .agg(F.count_if(F.col("_out")).alias("flights_out"), F.count_if(~F.col("_out")).alias("flights_in"))
+            .withColumn("balance", F.col("flights_out") - F.col("flights_in")))
+
+
 def duration_quantiles_by_route_year(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of flight time below the cap, per route and year.
 

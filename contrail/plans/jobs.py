@@ -197,6 +197,12 @@ def airframe_utilisation_by_month(spark: SparkSession, data_dir: str, cfg: Study
         cleaning.opensky_with_times(t.opensky, t.region_prefixes, t.aircraft_types, cfg))
 
 
+def route_direction_balance(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flights out of and back into each Dutch airport per partner airport and month."""
+    t = tables(spark, data_dir)
+    return traffic.route_direction_balance(t.opensky, t.region_prefixes, t.aircraft_types, cfg)
+
+
 def duration_quantiles_by_route_year(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate median and 90th percentile of flight time per route and year."""
     return traffic.duration_quantiles_by_route_year(cleaned_flights(tables(spark, data_dir), cfg), cfg)
