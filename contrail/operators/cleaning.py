@@ -63,17 +63,21 @@ def clean_opensky_flights(raw: DataFrame, prefixes: DataFrame, aircraft: DataFra
 
 
 def eurocontrol_with_delays(raw: DataFrame, prefixes: DataFrame, aircraft: DataFrame,
-                            cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+                            cfg: StudyConfig = DEFAULT_CONFIG, inbound: bool = False) -> DataFrame:
     """Eligible filed/flown rows with parsed times and delays; raw columns kept.
 
     Adds ``origin``, ``destination``, ``typecode``, the four parsed times,
     ``actual_departure``, ``filed_time_difference``, ``delay_departure``,
     ``delay_arrival`` (seconds, negative when early), ``filename`` (file month)
-    and ``is_during_covid`` (on the actual departure).
+    and ``is_during_covid`` (on the actual departure). ``inbound`` keeps flights into
+    the study country instead: the same rules with origin and destination swapped.
     """
     named = raw.withColumns({"origin": F.col("adep"), "destination": F.col("ades"),
                              "typecode": F.col("ac_type")})
-    kept = keep_eligible(named, prefixes, aircraft, cfg)
+    if inbound:
+        kept = keep_eligible(named, prefixes, aircraft, cfg, origin="destination", destination="origin")
+    else:
+        kept = keep_eligible(named, prefixes, aircraft, cfg)
     times = kept.withColumns({
         "filed_off_block": parse_eurocontrol_time("filed_off_block_time"),
         "filed_arrival": parse_eurocontrol_time("filed_arrival_time"),

@@ -225,6 +225,13 @@ def delays_by_route(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAU
     return delays.delays_by_route(cleaned_delays(tables(spark, data_dir), cfg))
 
 
+def inbound_delays_by_destination(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Yearly mean delays of flights arriving at Dutch airports from the study region, per cohort."""
+    t = tables(spark, data_dir)
+    inbound = cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg, inbound=True)
+    return delays.delays_by_destination(inbound)
+
+
 def delays_by_aircraft(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Yearly mean delays and durations per aircraft type and cohort."""
     return delays.delays_by_aircraft(cleaned_delays(tables(spark, data_dir), cfg))
