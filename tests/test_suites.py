@@ -47,3 +47,20 @@ def test_traffic_and_delay_suites_match_their_reports(spark, sf0001, tmp_path):
         if name.endswith("covid"):
             assert len([f for f in os.listdir(path.replace("file:", "")) if f.startswith("part-")]) == 1, name
     assert manifest["cleaned_opensky_flights"][1] == c.count()
+
+
+def test_traffic_report_writes_the_eighteen_reports(spark, sf0001, tmp_path):
+    from contrail.config import DEFAULT_CONFIG as cfg
+
+    out = tmp_path / "traffic"
+    manifest = {r.report: r.rows for r in reports.traffic_report(spark, sf0001, str(out)).collect()}
+    expected = ({"flight_count", "min_max_duration", "min_max_numflights", "avg_duration", "avg_flights_per_month"}
+                | {f"flight_count_{o}" for o in cfg.reported_origins}
+                | {f"avg_timedif_{o}_{d}" for o, d in cfg.reported_routes})
+    assert set(manifest) == expected and len(expected) == 18
+    assert sorted(f for f in os.listdir(out / "stats") if not f.startswith(".")) == sorted(expected)
+    c = jobs.clean_opensky_flights(spark, sf0001)
+    monthly = traffic.monthly_flight_counts(c)
+    for origin in cfg.reported_origins:
+        assert manifest[f"flight_count_{origin}"] == monthly.where(F.col("origin") == origin).count()
+    assert manifest["flight_count"] == traffic.route_flight_counts(c).count()
