@@ -96,3 +96,22 @@ def test_delivered_csv_stream_tags_rows_with_their_file(spark, tmp_path):
     rows = spark.read.schema(schemas.CLEANED_FLIGHTS).parquet(str(tmp_path / "table")).collect()
     assert sorted((r.origin, r.time_difference, r.filename, r.lockdown_name) for r in rows) == [
         ("EHAM", 3600, "20200301_20200331", "L1"), ("EHRD", 3000, "20200401_20200430", "L1")]
+
+
+def test_delivered_monthly_files_stream_with_spaced_headers(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = ("ECTRL ID,ADEP,ADES,FILED OFF BLOCK TIME,FILED ARRIVAL TIME,ACTUAL OFF BLOCK TIME,"
+              "ACTUAL ARRIVAL TIME,AC TYPE,STATFOR MARKET SEGMENT\n")
+    (landing / "Flights_2020_06.csv").write_text(
+        header + "1,EHAM,LFPG,01-06-2020 10:00:00,01-06-2020 11:00:00,01-06-2020 10:10:00,01-06-2020 11:05:00,"
+                 "B738,Lowcost\n")
+    prefixes, aircraft, _ = b.lookups(spark)
+    raw = streams.read_delivered_stream(spark, str(landing), "eurocontrol")
+    assert raw.columns == [*[f.name for f in schemas.EUROCONTROL_RAW.fields]]
+    q = streams.append_to_table(streams.stream_clean_eurocontrol(raw, prefixes, aircraft),
+                                str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    q.awaitTermination(300)
+    rows = spark.read.schema(schemas.CLEANED_DELAYS).parquet(str(tmp_path / "table")).collect()
+    assert [(r.origin, r.delay_departure, r.delay_arrival, r.filename) for r in rows] == [
+        ("EHAM", 600, 300, "2020_06")]
