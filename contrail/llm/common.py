@@ -28,29 +28,33 @@ def with_texts(frame: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return frame.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_PER_BATCH):
-            yield batch.slice(start, ROWS_PER_BATCH)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
-def map_partitions(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[list]], schema: str) -> DataFrame:
-    """Call ``function`` once per partition; it takes the columns of a few hundred rows at a time, as lists,
+def map_partitions(
+    frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[list]], schema: str, rows: int = ROWS_PER_BATCH
+) -> DataFrame:
+    """Call ``function`` once per partition; it takes the columns of ``rows`` rows at a time, as lists,
     and gives lists of output rows. Nothing is shuffled."""
     arrow = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (tuple(column.to_pylist() for column in batch.columns) for batch in _slices(batches))
-        for rows in function(columns):
-            values = zip(*rows) if rows else [[]] * len(arrow)
+        columns = (tuple(column.to_pylist() for column in batch.columns) for batch in _slices(batches, rows))
+        for found in function(columns):
+            values = zip(*found) if found else [[]] * len(arrow)
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(values, arrow)], schema=arrow)
 
     return frame.mapInArrow(run, schema)
 
 
-def map_batches(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Call ``function`` with the columns of a few hundred rows at a time, as lists; it gives output rows."""
-    return map_partitions(frame, lambda batches: (list(function(*columns)) for columns in batches), schema)
+def map_batches(
+    frame: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, rows: int = ROWS_PER_BATCH
+) -> DataFrame:
+    """Call ``function`` with the columns of ``rows`` rows at a time, as lists; it gives output rows."""
+    return map_partitions(frame, lambda batches: (list(function(*columns)) for columns in batches), schema, rows)
 
 
 def map_rows(frame: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
@@ -58,6 +62,28 @@ def map_rows(frame: DataFrame, function: Callable[..., tuple], schema: str) -> D
     return map_batches(frame, lambda *columns: map(function, *columns), schema)
 
 
+def filter_texts(frame: DataFrame, keep: Callable[[list[str]], Iterable[bool]]) -> DataFrame:
+    """The rows whose ``text`` (missing: empty) ``keep`` approves of, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, ROWS_PER_BATCH):
+            yield batch.filter(pa.array(keep([text or "" for text in batch["text"].to_pylist()]), pa.bool_()))
+
+    return frame.mapInArrow(run, frame.schema)
+
+
+def change_texts(frame: DataFrame, change: Callable[[str], str]) -> DataFrame:
+    """The rows with ``change`` applied to each ``text`` that is not missing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, ROWS_PER_BATCH):
+            place = batch.schema.get_field_index("text")
+            texts = [text and change(text) for text in batch["text"].to_pylist()]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return frame.mapInArrow(run, frame.schema)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once to the shared checkpoint folder and read it back.
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 import zstandard
 from pyspark.sql import DataFrame
 
-from contrail.llm.common import map_batches, with_texts, words
+from contrail.llm.common import filter_texts, map_batches, with_texts, words
 
 # UTF-8 bytes up to which a band reaches, with the lowest and highest ratio of text that is kept.
 BANDS = (
@@ -37,6 +37,7 @@ SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, ratio double, odd_chunks double"
 )
+KEPT = 6  # the verdict's place in what is measured
 
 
 def in_band(size: int, ratio: float, bands: tuple = BANDS) -> bool:
@@ -58,6 +59,26 @@ def repeated_words(found: list[bytes], window: int = WINDOW) -> int:
     return covered
 
 
+def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
+    """The columns of :data:`SCHEMA` after ``doc_id``, for one text."""
+
+    def ratio(data: bytes) -> float:
+        return len(data) / len(compressor.compress(data))
+
+    found, data = words(text), text.encode("utf-8", "surrogatepass")
+    lines = [line for line in text.split("\n") if line.strip(BLANKS)]
+    repeats = repeated_words(found)
+    failed = len(found) < 10 or 100 * repeats > 20 * len(found)
+    chunks = [data[k : k + CHUNK_BYTES] for k in range(0, len(data), CHUNK_BYTES)]
+    odd = sum(not in_band(len(x), ratio(x)) for x in chunks) / max(1, len(chunks))
+    whole = ratio(data)
+    return (
+        len(found), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
+        len(lines) - len(set(lines)), repeats,
+        failed, not failed and in_band(len(data), whole) and odd <= MAX_ODD_CHUNKS, whole, odd,
+    )
+
+
 def compression_verdicts(documents: DataFrame) -> DataFrame:
     """One row per document with its counts, compression ratio and verdict ``kept``.
 
@@ -69,22 +90,16 @@ def compression_verdicts(documents: DataFrame) -> DataFrame:
 
     def judge(ids: list[int], texts: list[str]) -> Iterable[tuple]:
         compressor = zstandard.ZstdCompressor(level=3)
-
-        def ratio(data: bytes) -> float:
-            return len(data) / len(compressor.compress(data))
-
-        for doc_id, text in zip(ids, texts):
-            found, data = words(text), text.encode("utf-8", "surrogatepass")
-            lines = [line for line in text.split("\n") if line.strip(BLANKS)]
-            repeats = repeated_words(found)
-            failed = len(found) < 10 or 100 * repeats > 20 * len(found)
-            chunks = [data[k : k + CHUNK_BYTES] for k in range(0, len(data), CHUNK_BYTES)]
-            odd = sum(not in_band(len(x), ratio(x)) for x in chunks) / max(1, len(chunks))
-            whole = ratio(data)
-            yield (
-                doc_id, len(found), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
-                len(lines) - len(set(lines)), repeats,
-                failed, not failed and in_band(len(data), whole) and odd <= MAX_ODD_CHUNKS, whole, odd,
-            )
+        return ((doc_id, *measure(text, compressor)) for doc_id, text in zip(ids, texts))
 
     return map_batches(with_texts(documents), judge, SCHEMA)
+
+
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that :func:`compression_verdicts` keeps."""
+
+    def keep(texts: list[str]) -> list[bool]:
+        compressor = zstandard.ZstdCompressor(level=3)
+        return [measure(text, compressor)[KEPT] for text in texts]
+
+    return filter_texts(documents, keep)

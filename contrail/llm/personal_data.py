@@ -17,8 +17,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from contrail.llm.common import map_partitions, map_rows, with_texts
-from contrail.llm.spans import Span, digest, joined, leftmost, unbroken
+from contrail.llm.common import change_texts, map_partitions, map_rows, with_texts
+from contrail.llm.spans import Span, digest, joined, leftmost, masked, unbroken
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = ("number", "person")
@@ -189,3 +189,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
         "n_learned long",
     )
+
+
+def mask_personal_data(documents: DataFrame) -> DataFrame:
+    """The documents with their personal data replaced by its kind in brackets, and ``n_chars``, if there, counted anew."""
+    classifier = train_classifier(documents)
+
+    def mask(text: str) -> str:
+        certain, learned = personal_spans(text, classifier)
+        return masked(text, certain + learned) if certain or learned else text
+
+    changed = change_texts(documents, mask)
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else changed

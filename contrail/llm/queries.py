@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from contrail.llm import (
-    compression_bands, credentials, language, main_text, packing, personal_data, token_lengths,
+    compression_bands, credentials, decontamination, language, main_text, packing, personal_data, repeated_passages,
+    similarity_join, token_lengths,
 )
 
 VOCABULARY = "word_bpe_49k.json"
@@ -22,6 +23,11 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, edited copies included."""
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces, packed into as few training sequences as possible."""
     return packing.pack_pieces(packing.token_pieces(table(spark, folder, "documents"), vocabulary()))
@@ -42,6 +48,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_main_text(table(spark, folder, "pages"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that an earlier one has in a passage of 50, and a digest of the others."""
+    return repeated_passages.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts, compression ratio and verdict of every document."""
     return compression_bands.compression_verdicts(table(spark, folder, "documents"))
@@ -63,3 +76,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents by their length in tokens, and the corpus totals under every context limit."""
     return token_lengths.length_histogram(token_lengths.token_counts(table(spark, folder, "documents"), vocabulary()))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return similarity_join.link_similar(table(spark, folder, "documents"))
