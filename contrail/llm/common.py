@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from struct import pack
@@ -18,9 +19,13 @@ ROWS_PER_BATCH = 500
 CACHED_WORDS = 250_000
 
 
-def words(text: str) -> list[bytes]:
-    """UTF-8 words between ASCII white space (space and U+0009 to U+000D); other spaces are part of a word."""
-    return text.encode("utf-8", "surrogatepass").split()
+def words(text: str, lower: bool = False) -> list[bytes]:
+    """UTF-8 words between ASCII white space (space and U+0009 to U+000D); other spaces are part of a word.
+
+    ``lower`` lower-cases A to Z.
+    """
+    data = text.encode("utf-8", "surrogatepass")
+    return (data.lower() if lower else data).split()
 
 
 def with_texts(frame: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,11 +107,13 @@ class TokenEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark already runs a task per core; threads of the library's own would add memory and no speed.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        ids = self._encode(["a b", "a", "b"])
-        self.by_word = ids[0] == ids[1] + ids[2]
+        ids = self._encode(["a b", "a", "b", "A"])
+        self.by_word, self.any_case = ids[0] == ids[1] + ids[2], ids[1] == ids[3]
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -116,7 +123,8 @@ class TokenEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        split = [words(text) for text in texts]
+        # Fewer different words where case does not count; special tokens keep theirs.
+        split = [words(text, lower=self.any_case and "<|" not in text) for text in texts]
         new = [word for word in set().union(*split) if word not in self.known]
         ids = dict(zip(new, self._encode([word.decode("utf-8", "surrogatepass") for word in new])))
         if len(self.known) < CACHED_WORDS:  # early words are mostly the frequent ones
