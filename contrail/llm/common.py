@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from contrail.session import scratch_path
 
 # Rows handed to Python at once; texts can be long, so far fewer than Spark's default.
-ROWS_PER_BATCH = 500
+ROWS_PER_BATCH = 250
 # Words whose token ids a worker remembers (about 60 MB).
 CACHED_WORDS = 250_000
 

@@ -1,6 +1,6 @@
 """Find word sequences that several documents share, without one shuffled row per word.
 
-Documents are packed into chunks of about a million words. A chunk sends the sorted hashes of its
+Documents are packed into chunks of about half a million words. A chunk sends the sorted hashes of its
 word sequences, in a few packed parcels, to the partitions that own the hash ranges, and gets back
 those that matter. A sequence repeated many times in a chunk is sent once, so one that a third of
 all documents share costs no more than any other, and ranges shrink as the corpus grows.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from contrail.llm.common import map_partitions, stored, with_texts, words
 
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 # Hashes that one range receives, at about so many words of the corpus.
 RANGE_WORDS = 2_000_000
 # Bits of a hash, beyond those that name its range, that filters compare.
