@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layout of sensor-feed times: 'yyyy-MM-dd HH:mm:ss' with an optional '+00:00' suffix.
-OPENSKY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\+00:00)?$"
+OPENSKY_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\+00:00)?\z"
 # Layout of air-traffic-management times: 'dd-MM-yyyy HH:mm:ss'.
-EUROCONTROL_TIME_PATTERN = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
+EUROCONTROL_TIME_PATTERN = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z"
 # Period calendar dates: 'dd/MM/yyyy'.
-DAY_MONTH_YEAR_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+DAY_MONTH_YEAR_PATTERN = r"^\d{2}/\d{2}/\d{4}\z"
 
 # File-path tokens that name a delivered file's date range or month.
 OPENSKY_FILE_TAG = r"flightlist_(\d{8}_\d{8})"

@@ -257,16 +257,17 @@ def delay_distribution_by_lockdown(e: DataFrame, periods_raw: DataFrame, cfg: St
 
 
 def unflown_filings_by_route_month(rows: DataFrame) -> DataFrame:
-    """Filed flights per route and month of filed off-block time, and those with no actual off-block time.
+    """Filed flights per route and month of filed off-block time, and those with no actual time at all.
 
-    ``rows`` are rows of ``eurocontrol_with_delays``; a filing never flown (or
-    whose flown time was not delivered) is a proxy for a cancellation. Rows
-    without a readable filed off-block time are left out.
+    ``rows`` are rows of ``eurocontrol_with_delays``; a filing delivered with
+    neither an actual off-block nor an actual arrival time is a proxy for a
+    cancellation. Rows without a readable filed off-block time are left out.
     """
     day = utc_date("filed_off_block")
+    unflown = F.col("actual_off_block_time").isNull() & F.col("actual_arrival_time").isNull()
     return (rows.where(F.col("filed_off_block").isNotNull())
             .groupBy("origin", "destination", F.year(day).alias("year"), F.month(day).alias("month"))
-            .agg(F.count(F.lit(1)).alias("filed"), F.count_if(F.col("actual_off_block").isNull()).alias("unflown"))
+            .agg(F.count(F.lit(1)).alias("filed"), F.count_if(unflown).alias("unflown"))
             .withColumn("unflown_share", F.col("unflown") / F.col("filed")))
 
 

@@ -52,7 +52,8 @@ def period_calendar(raw: DataFrame, whole_end_day: bool = False, overlap: str =
     """
     if overlap not in ("all", "latest"):
         raise ValueError("overlap must be 'all' or 'latest'")
-    days = parse_periods(raw).select(
+    # A period that ends before it starts holds no day; sequence() would count it backwards.
+    days = parse_periods(raw).where("start_date <= end_date").select(
         "lockdown_name", "start_date", "end_date",
         F.explode(F.sequence("start_date", "end_date")).alias("_cal_day"))
     # A time after midnight on the end day is inside only when the whole end day counts.

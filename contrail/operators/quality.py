@@ -40,8 +40,8 @@ EUROCONTROL_CHECKS = (
 )
 
 # Airport code: exactly four capital letters. Type designator: two to four capitals or digits.
-AIRPORT_CODE_PATTERN = r"^[A-Z]{4}$"
-TYPE_CODE_PATTERN = r"^[A-Z0-9]{2,4}$"
+AIRPORT_CODE_PATTERN = r"^[A-Z]{4}\z"
+TYPE_CODE_PATTERN = r"^[A-Z0-9]{2,4}\z"
 
 
 def copy_groups(df: DataFrame) -> DataFrame:
@@ -222,8 +222,8 @@ def eligibility_funnel(opensky: DataFrame, eurocontrol: DataFrame, prefixes: Dat
 def late_rows_by_file(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, rows with unreadable first times, rows outside the file's date range."""
     tag = file_tag("source_file", OPENSKY_FILE_TAG)
-    first = F.to_date(F.substring(tag, 1, 8), "yyyyMMdd")
-    last = F.to_date(F.substring(tag, 10, 8), "yyyyMMdd")
+    first = F.try_to_date(F.substring(tag, 1, 8), "yyyyMMdd")
+    last = F.try_to_date(F.substring(tag, 10, 8), "yyyyMMdd")
     day = utc_date(parse_opensky_time("firstseen"))
     per_file = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -265,9 +265,9 @@ def unlisted_destination_prefixes(opensky: DataFrame, prefixes: DataFrame,
 def dedupe_eurocontrol_flights(raw: DataFrame) -> DataFrame:
     """One row per flight id: the version from the greatest ``source_file``.
 
-    Exact copies collapse first (map-side), so the ranking window sees one row
-    per delivered version of a flight, however often a row repeats.
+    Spark keeps only the best row per flight of each partition before the
+    shuffle, so a row repeated across the feed does not pile up in one task.
     """
     cols = raw.columns
     w = Window.partitionBy("ectrl_id").orderBy(*[F.col(c).desc_nulls_last() for c in ["source_file", *cols]])
-    return raw.distinct().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
+    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)

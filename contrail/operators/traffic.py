@@ -243,13 +243,13 @@ def lockdown_period_summary(c: DataFrame, periods_raw: DataFrame, cfg: StudyConf
                  .groupBy("lockdown_name")
                  .agg(F.count(F.lit(1)).alias("flights"), F.avg("time_difference").alias("avg_time_difference")))
     periods = parse_periods(periods_raw).withColumn(
-        "days", (F.datediff("end_date", "start_date") + 1).cast("int"))
+        "days", F.greatest(F.lit(0), F.datediff("end_date", "start_date") + 1).cast("int"))
     # Both sides are small, but one is computed from the flights: its size is measured at run time
     # by adaptive execution (which broadcasts it then) instead of computing it twice to check it.
     joined = periods.join(per_name, "lockdown_name", "left")
     flights = F.coalesce(F.col("flights"), F.lit(0)).cast("long")
     return joined.select("lockdown_name", "start_date", "end_date", "days", flights.alias("flights"),
-                         (flights / F.col("days")).alias("flights_per_day"), "avg_time_difference")
+                         F.try_divide(flights, F.col("days")).alias("flights_per_day"), "avg_time_difference")
 
 
 def route_traffic_drop_ranking(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

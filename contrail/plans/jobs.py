@@ -268,7 +268,7 @@ def delay_distribution_by_lockdown(spark: SparkSession, data_dir: str, cfg: Stud
 
 
 def unflown_filings_by_route_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Filed flights per route and month, and the share never flown (no actual off-block time)."""
+    """Filed flights per route and month, and the share never flown (no actual time at all)."""
     t = tables(spark, data_dir)
     return delays.unflown_filings_by_route_month(
         cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))

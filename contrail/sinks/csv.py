@@ -62,7 +62,12 @@ def write_split_by_name(df: DataFrame, out_dir: str, name_col: str, mode: str =
             target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
             if fs.exists(target) and mode == "errorifexists":
                 raise FileExistsError(f"{out_dir}/{name}")
-            fs.rename(status.getPath(), target)
+            # A folder of an earlier run takes the new part files; renaming onto it would nest them.
+            moves = ([(f.getPath(), jvm.org.apache.hadoop.fs.Path(target, f.getPath().getName()))
+                      for f in fs.listStatus(status.getPath())] if fs.exists(target) else [(status.getPath(), target)])
+            for source, destination in moves:
+                if not fs.rename(source, destination):
+                    raise OSError(f"could not move {source} to {destination}")
     fs.delete(staging_path, True)
 
 
