@@ -15,8 +15,8 @@ from contrail.session import scratch_path
 
 # Rows handed to Python at once; texts can be long, so far fewer than Spark's default.
 ROWS_PER_BATCH = 250
-# Words whose token ids a worker remembers (about 60 MB).
-CACHED_WORDS = 250_000
+# Words whose token ids a worker remembers (about 100 MB).
+CACHED_WORDS = 500_000
 
 
 def words(text: str, lower: bool = False) -> list[bytes]:
