@@ -125,12 +125,14 @@ class TokenEncoder:
             return self._encode(texts)
         # Fewer different words where case does not count; special tokens keep theirs.
         split = [words(text, lower=self.any_case and "<|" not in text) for text in texts]
-        new = [word for word in set().union(*split) if word not in self.known]
-        ids = dict(zip(new, self._encode([word.decode("utf-8", "surrogatepass") for word in new])))
-        if len(self.known) < CACHED_WORDS:  # early words are mostly the frequent ones
-            self.known.update(ids)
         known = self.known
-        return [b"".join([known[word] if word in known else ids[word] for word in found]) for found in split]
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, self._encode([word.decode("utf-8", "surrogatepass") for word in new])))
+        encoded = [b"".join(map(known.__getitem__, found)) for found in split]
+        if len(known) > CACHED_WORDS:  # early words are mostly the frequent ones
+            for word in new:
+                del known[word]
+        return encoded
 
 
 @lru_cache(maxsize=2)
