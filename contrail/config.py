@@ -39,8 +39,6 @@ class StudyConfig:
     baseline_year: int = 2019
     baseline_start: str = "2019-01-01"
     top_destinations: int = 10
-    # Lookups larger than this many rows are joined with a shuffle instead of a broadcast.
-    broadcast_max_rows: int = 200_000
 
     @property
     def reported_routes(self) -> tuple[tuple[str, str], ...]:

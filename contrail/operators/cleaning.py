@@ -20,21 +20,19 @@ from contrail.functions.columns import (
     parse_opensky_time,
     seconds_between,
 )
-from contrail.operators.eligibility import eligibility_lookups, keep_eligible
-from contrail.operators.joins import bounded_broadcasts
-from contrail.operators.periods import covid_flag, period_calendar, tag_periods
+from contrail.operators.eligibility import keep_eligible
+from contrail.operators.periods import covid_flag, tag_periods
 from contrail.schemas import CLEANED_DELAY_COLUMNS, CLEANED_FLIGHT_COLUMNS
 
 
 def opensky_with_times(raw: DataFrame, prefixes: DataFrame, aircraft: DataFrame,
-                       cfg: StudyConfig = DEFAULT_CONFIG, whole_end_day: bool = False,
-                       lookups: list[DataFrame] | None = None) -> DataFrame:
+                       cfg: StudyConfig = DEFAULT_CONFIG, whole_end_day: bool = False) -> DataFrame:
     """Eligible sensor-feed rows with parsed times and derived columns; raw columns kept.
 
     Adds ``firstseen``/``lastseen`` as timestamps, ``time_difference`` (seconds),
     ``filename`` (the file's date range tag) and ``is_during_covid``.
     """
-    kept = keep_eligible(raw, prefixes, aircraft, cfg, lookups=lookups)
+    kept = keep_eligible(raw, prefixes, aircraft, cfg)
     return (kept
             .withColumns({"firstseen": parse_opensky_time("firstseen"),
                           "lastseen": parse_opensky_time("lastseen")})
@@ -53,12 +51,8 @@ def clean_opensky_flights(raw: DataFrame, prefixes: DataFrame, aircraft: DataFra
     every end date include its whole day; ``overlap='latest'`` gives exactly
     one row per kept raw row.
     """
-    region, codes, calendar = bounded_broadcasts(
-        [*eligibility_lookups(prefixes, aircraft, cfg), period_calendar(periods_raw, whole_end_day, overlap)],
-        cfg.broadcast_max_rows)
-    flights = opensky_with_times(raw, prefixes, aircraft, cfg, whole_end_day, lookups=[region, codes])
-    tagged = tag_periods(flights, periods_raw, "firstseen", "lockdown_name", whole_end_day, overlap, cfg,
-                         calendar=calendar)
+    flights = opensky_with_times(raw, prefixes, aircraft, cfg, whole_end_day)
+    tagged = tag_periods(flights, periods_raw, "firstseen", "lockdown_name", whole_end_day, overlap)
     return tagged.select(*CLEANED_FLIGHT_COLUMNS)
 
 

@@ -202,7 +202,7 @@ def lockdown_delay_comparison(e: DataFrame, periods_raw: DataFrame, cfg: StudyCo
     (00:00 UTC bounds, as in the cleaning); a flight in two overlapping periods
     counts once. Flights without an actual departure are outside.
     """
-    tagged = tag_periods(e, periods_raw, "actual_departure", "_period", overlap="latest", cfg=cfg)
+    tagged = tag_periods(e, periods_raw, "actual_departure", "_period", overlap="latest")
     inside = F.col("_period") != ""
 
     def mean(col: str, cond: Column) -> Column:
@@ -242,7 +242,7 @@ def delay_distribution_by_lockdown(e: DataFrame, periods_raw: DataFrame, cfg: St
     Cohorts as in :func:`lockdown_delay_comparison` (a flight counts once);
     ``unknown`` counts flights without a departure delay.
     """
-    tagged = tag_periods(e, periods_raw, "actual_departure", "_period", overlap="latest", cfg=cfg)
+    tagged = tag_periods(e, periods_raw, "actual_departure", "_period", overlap="latest")
     d = F.col("delay_departure")
     bands = []
     for name, lo, hi in DELAY_BANDS:

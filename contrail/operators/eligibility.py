@@ -8,8 +8,8 @@ at least the minimum number of seats. A NULL fails every test and matching is
 exact, so codes with stray spaces or lower case are not kept.
 
 Both feeds use these rules on their own column names. The lookups are joined
-as semi joins, which never duplicate a flight even when a lookup row repeats,
-and are broadcast only below a checked row count.
+as semi joins, which never duplicate a flight even when a lookup row repeats;
+Spark broadcasts them as long as they are below its size limit.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.operators.joins import bounded_broadcasts
 
 # Rule names in the order they are applied.
 RULES = ("origin_prefix", "exclude_origins", "destination_region", "different_airports", "passenger_aircraft")
@@ -48,24 +47,13 @@ def passenger_codes(aircraft: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, dist
     return out.distinct() if distinct else out
 
 
-def eligibility_lookups(prefixes: DataFrame, aircraft: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG,
-                        distinct: bool = False) -> list[DataFrame]:
-    """[region prefixes, passenger type codes] as join sides, unchecked."""
-    return [region_prefixes_list(prefixes, distinct), passenger_codes(aircraft, cfg, distinct)]
-
-
 def keep_eligible(df: DataFrame, prefixes: DataFrame, aircraft: DataFrame,
                   cfg: StudyConfig = DEFAULT_CONFIG, origin: str = "origin",
-                  destination: str = "destination", typecode: str = "typecode",
-                  lookups: list[DataFrame] | None = None) -> DataFrame:
-    """Rows of ``df`` that pass all eligibility rules; columns unchanged.
-
-    ``lookups`` may carry the two join sides already size-checked (see
-    :func:`eligibility_lookups`), so a caller can check all its lookups in one job.
-    """
+                  destination: str = "destination", typecode: str = "typecode") -> DataFrame:
+    """Rows of ``df`` that pass all eligibility rules; columns unchanged."""
     o, d, t = F.col(origin), F.col(destination), F.col(typecode)
     kept = df.where(origin_in_country(o, cfg) & origin_not_excluded(o, cfg) & different_airports(o, d))
-    region, codes = lookups or bounded_broadcasts(eligibility_lookups(prefixes, aircraft, cfg), cfg.broadcast_max_rows)
+    region, codes = region_prefixes_list(prefixes), passenger_codes(aircraft, cfg)
     kept = kept.join(region, F.substring(d, 1, 2) == region["_prefix"], "left_semi")
     return kept.join(codes, t == codes["_code"], "left_semi")
 
@@ -75,8 +63,7 @@ def with_rule_flags(df: DataFrame, prefixes: DataFrame, aircraft: DataFrame,
                     destination: str = "destination", typecode: str = "typecode") -> DataFrame:
     """``df`` plus one boolean per rule (``rule_<name>``), never NULL; no row is dropped."""
     o, d, t = F.col(origin), F.col(destination), F.col(typecode)
-    region, codes = bounded_broadcasts(eligibility_lookups(prefixes, aircraft, cfg, distinct=True),
-                                       cfg.broadcast_max_rows)
+    region, codes = region_prefixes_list(prefixes, distinct=True), passenger_codes(aircraft, cfg, distinct=True)
     flagged = (df.join(region, F.substring(d, 1, 2) == region["_prefix"], "left")
                  .join(codes, t == codes["_code"], "left"))
     rules = {

@@ -10,7 +10,7 @@ keeps only the period with the latest start (ties to the greater name).
 Tagging is an equi-join on the flight's UTC day and on whether the flight
 starts exactly at midnight, against a calendar with one row per period day.
 The calendar grows with the periods' total length, not with the flights, and
-is broadcast below a checked size; past it the join is a plain shuffled join.
+Spark broadcasts it below its size limit; past it the join is a plain shuffled join.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.functions.columns import epoch_seconds, parse_day_month_year, utc_midnight
-from contrail.operators.joins import bounded_broadcast
 
 SECONDS_PER_DAY = 86400
 
@@ -69,14 +68,9 @@ def period_calendar(raw: DataFrame, whole_end_day: bool = False, overlap: str =
 
 
 def tag_periods(df: DataFrame, periods_raw: DataFrame, ts: str = "firstseen",
-                name: str = "lockdown_name", whole_end_day: bool = False, overlap: str = "all",
-                cfg: StudyConfig = DEFAULT_CONFIG, calendar: DataFrame | None = None) -> DataFrame:
-    """Add ``name``: the matching period's name, or '' outside every period (one row per match).
-
-    ``calendar`` may carry :func:`period_calendar` already size-checked by the caller.
-    """
-    cal = calendar if calendar is not None else bounded_broadcast(
-        period_calendar(periods_raw, whole_end_day, overlap), cfg.broadcast_max_rows)
+                name: str = "lockdown_name", whole_end_day: bool = False, overlap: str = "all") -> DataFrame:
+    """Add ``name``: the matching period's name, or '' outside every period (one row per match)."""
+    cal = period_calendar(periods_raw, whole_end_day, overlap)
     keyed = df.withColumns({"_day": utc_date(ts), "_midnight": at_midnight(ts)})
     joined = keyed.join(cal, (keyed["_day"] == cal["_cal_day"]) & (keyed["_midnight"] == cal["_cal_midnight"]), "left")
     return (joined.withColumn(name, F.coalesce(F.col("_cal_name"), F.lit("")))

@@ -23,7 +23,6 @@ from contrail.functions.columns import (
     seconds_between,
 )
 from contrail.operators.eligibility import RULES, origin_in_country, origin_not_excluded, with_rule_flags
-from contrail.operators.joins import bounded_broadcast
 from contrail.operators.periods import utc_date
 
 COPIES = "_copies"
@@ -245,7 +244,7 @@ def unknown_aircraft_types(opensky: DataFrame, eurocontrol: DataFrame, aircraft:
                 .unionByName(eurocontrol.where(F.col("ac_type").isNotNull())
                              .groupBy(F.lit("eurocontrol").alias("feed"), F.col("ac_type").alias("typecode"))
                              .agg(F.count(F.lit(1)).alias("rows"))))
-    codes = bounded_broadcast(aircraft.select(F.col("Code").alias("_code")).distinct(), cfg.broadcast_max_rows)
+    codes = aircraft.select(F.col("Code").alias("_code")).distinct()
     unknown = per_code.join(codes, per_code["typecode"] == codes["_code"], "left_anti")
     near = unknown.join(codes, F.upper(F.trim(unknown["typecode"])) == codes["_code"], "left")
     return near.select("feed", "typecode", "rows", F.col("_code").isNotNull().alias("near_match"))
@@ -257,7 +256,7 @@ def unlisted_destination_prefixes(opensky: DataFrame, prefixes: DataFrame,
     o, d = F.col("origin"), F.col("destination")
     per_dest = (opensky.where(origin_in_country(o, cfg) & origin_not_excluded(o, cfg) & d.isNotNull())
                 .groupBy(F.substring(d, 1, 2).alias("prefix"), "destination").agg(F.count(F.lit(1)).alias("_n")))
-    listed = bounded_broadcast(prefixes.select(F.col("ICAO").alias("_icao")).distinct(), cfg.broadcast_max_rows)
+    listed = prefixes.select(F.col("ICAO").alias("_icao")).distinct()
     unlisted = per_dest.join(listed, per_dest["prefix"] == listed["_icao"], "left_anti")
     return unlisted.groupBy("prefix").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("destinations"))
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.functions.columns import month_start, parse_opensky_time, utc_midnight
 from contrail.operators.eligibility import keep_eligible
-from contrail.operators.joins import bounded_broadcast
 from contrail.operators.periods import lockdown_flag, parse_periods, utc_date
 
 ROUTE = ["origin", "destination"]
@@ -295,8 +294,7 @@ def monthly_seat_capacity(c: DataFrame, aircraft: DataFrame, cfg: StudyConfig =
     """
     per_type = (with_year_month(c).where(F.col("month").isNotNull())
                 .groupBy(*ROUTE, *YM, "typecode").agg(F.count(F.lit(1)).alias("_n")))
-    seats = bounded_broadcast(seats_per_type(aircraft), cfg.broadcast_max_rows)
-    return (per_type.join(seats, "typecode", "left")
+    return (per_type.join(seats_per_type(aircraft), "typecode", "left")
                     .groupBy(*ROUTE, *YM)
                     .agg(F.sum("_n").alias("flights"), F.sum(F.col("_n") * F.col("_seats")).cast("long").alias("seats")))
 

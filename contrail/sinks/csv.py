@@ -77,27 +77,24 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def compact_folder(spark: SparkSession, folder: str, target_file: str, partitions: int = 1) -> str:
+def compact_folder(spark: SparkSession, folder: str, target_file: str) -> str:
     """Merge a report folder's part files into one CSV file with a single header.
 
-    Columns are aligned by header name (every part must carry the same header;
-    a mismatch is an error, never resolved by position). Marker files such as
-    ``_SUCCESS`` and header-only parts contribute nothing. The source folder is
-    left unchanged. Returns ``target_file``.
+    Columns are aligned by header name, in the order of the first part; a part with
+    other columns is an error. Marker files such as ``_SUCCESS`` and header-only parts
+    contribute nothing. The source folder is left unchanged, and so is a target that
+    already exists, which is an error too. Returns ``target_file``.
     """
     from contrail.sources.csv import read_csv_by_header
 
-    rows = read_csv_by_header(spark, folder)
-    staging = f"{target_file}.staging-{uuid.uuid4().hex[:12]}"
-    write_csv(rows.coalesce(partitions), staging)
-    jvm = spark.sparkContext._jvm
-    staging_path, fs = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(target_file)
+    target, fs = _fs(spark, target_file)
     if fs.exists(target):
         raise FileExistsError(target_file)
-    fs.rename(parts[0], target)
+    staging = f"{target_file}.staging-{uuid.uuid4().hex[:12]}"
+    write_single_csv(read_csv_by_header(spark, folder), staging)
+    staging_path, _ = _fs(spark, staging)
+    part = next(s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-"))
+    if not fs.rename(part, target):
+        raise OSError(f"could not move {part} to {target_file}")
     fs.delete(staging_path, True)
     return target_file

@@ -1,15 +1,21 @@
 """Readers of delivered CSV files and of written reports.
 
 No reader infers a schema. Feed files are bound to their columns by header
-name: the header of the first file gives the physical order, every column the
-study needs must be present, and Spark then checks each file's header against
-that order (``enforceSchema=false``), so a file with a different layout fails
-instead of being read by position.
+name. Deliveries change their layout over the years, so files are grouped by
+their header, each group is read once with its own column order, and the groups
+are united by name. Every column the study needs must be present in each file;
+Spark checks the headers again while reading (``enforceSchema=false``), so no file
+is ever read by position.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +32,8 @@ from contrail.functions.columns import (
 )
 from contrail.operators.periods import utc_midnight
 
+# Files whose first lines are looked at together.
+HEADERS_AT_ONCE = 16
 
 
 def _file_path():
@@ -38,6 +46,23 @@ def _header(spark: SparkSession, paths: str | list[str], sep: str = ",") -> list
     return spark.read.options(header="true", sep=sep, escape='"').csv(paths).columns
 
 
+def _read_layouts(spark: SparkSession, paths: str | list[str],
+                  read: Callable[[list[str], str | list[str]], DataFrame]) -> DataFrame:
+    """Call ``read`` with each distinct header and the files that carry it; stack the results by name.
+
+    Only the files' first lines are read to group them. Files without any line hold no rows and are left out.
+    """
+    files = [unquote(f) for f in spark.read.text(paths).inputFiles()]
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(lambda f: tuple(_header(spark, f)), files)):
+            groups[header].append(file)
+    groups.pop((), None)
+    if len(groups) <= 1:
+        return read(list(next(iter(groups), ())), paths)
+    return reduce(DataFrame.unionByName, [read(list(header), group) for header, group in groups.items()])
+
+
 def _typed_by_header(header: list[str], declared: T.StructType, rename=lambda n: n) -> T.StructType:
     types = {f.name: f.dataType for f in declared.fields}
     missing = [n for n in types if n not in {rename(h) for h in header}]
@@ -54,16 +79,11 @@ def _read_checked(spark: SparkSession, paths: str | list[str], schema: T.StructT
 
 def read_opensky_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw flight-list files: origin, destination, typecode, parsed firstseen/lastseen, file date tag."""
-    header = _header(spark, paths)
-    declared = T.StructType([f for f in schemas.OPENSKY_RAW.fields if f.name != "source_file"])
-    needed = T.StructType([f for f in declared.fields
-                           if f.name in ("origin", "destination", "typecode", "firstseen", "lastseen")])
-    schema = _typed_by_header(header, needed)
-    df = _read_checked(spark, paths, schema)
-    return df.select("origin", "destination", "typecode",
-                     parse_opensky_time("firstseen").alias("firstseen"),
-                     parse_opensky_time("lastseen").alias("lastseen"),
-                     file_tag(_file_path(), OPENSKY_FILE_TAG).alias("filename"))
+    return read_raw_csv(spark, paths, "opensky").select(
+        "origin", "destination", "typecode",
+        parse_opensky_time("firstseen").alias("firstseen"),
+        parse_opensky_time("lastseen").alias("lastseen"),
+        file_tag("source_file", OPENSKY_FILE_TAG).alias("filename"))
 
 
 def feed_column_name(header_name: str) -> str:
@@ -73,21 +93,14 @@ def feed_column_name(header_name: str) -> str:
 
 def read_eurocontrol_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw monthly files (column names with spaces): id, airports, type, four parsed times, file month tag."""
-    header = _header(spark, paths)
-    needed = T.StructType([f for f in schemas.EUROCONTROL_RAW.fields
-                           if f.name in ("ectrl_id", "adep", "ades", "ac_type", "filed_off_block_time",
-                                         "filed_arrival_time", "actual_off_block_time", "actual_arrival_time")])
-    schema = _typed_by_header(header, needed, feed_column_name)
-    df = _read_checked(spark, paths, schema)
-    df = df.toDF(*[feed_column_name(h) for h in df.columns])
-    return df.select(
+    return read_raw_csv(spark, paths, "eurocontrol").select(
         "ectrl_id", F.col("adep").alias("origin"), F.col("ades").alias("destination"),
         F.col("ac_type").alias("typecode"),
         parse_eurocontrol_time("filed_off_block_time").alias("filed_off_block"),
         parse_eurocontrol_time("filed_arrival_time").alias("filed_arrival"),
         parse_eurocontrol_time("actual_off_block_time").alias("actual_off_block"),
         parse_eurocontrol_time("actual_arrival_time").alias("actual_arrival"),
-        file_tag(_file_path(), EUROCONTROL_FILE_TAG).alias("filename"))
+        file_tag("source_file", EUROCONTROL_FILE_TAG).alias("filename"))
 
 
 # Columns each feed's cleaning needs; the others are read when present and NULL otherwise.
@@ -119,8 +132,8 @@ def to_raw_layout(df: DataFrame, feed: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, paths: str | list[str], feed: str) -> DataFrame:
     """Delivered files of ``feed`` ('opensky' or 'eurocontrol') in the raw table layout, so the
     cleaning operators apply unchanged; ``source_file`` is the path each row was read from."""
-    schema = raw_layout_schema(_header(spark, paths), feed)
-    return to_raw_layout(_read_checked(spark, paths, schema), feed)
+    return _read_layouts(spark, paths, lambda header, files: to_raw_layout(
+        _read_checked(spark, files, raw_layout_schema(header, feed)), feed))
 
 
 def read_opensky_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -192,9 +205,8 @@ def read_matching_files(spark: SparkSession, folder: str, glob: str, schema: T.S
 
 
 def read_csv_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """CSV files as text columns named by their header; every file must carry the same header."""
-    header = _header(spark, paths)
-    return _read_checked(spark, paths, schemas.all_strings(header))
+    """CSV files as text columns named by their header; all must have the same columns, in any order."""
+    return _read_layouts(spark, paths, lambda header, files: _read_checked(spark, files, schemas.all_strings(header)))
 
 
 def union_by_name(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:

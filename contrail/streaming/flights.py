@@ -2,7 +2,7 @@
 
 Delivered files are read as a file stream (oldest first, a bounded number
 per micro-batch). Cleaning is stateless: the flight stream is joined with the
-static lookups (broadcast below a checked size, as in batch), and cleaned rows
+static lookups (broadcast while small, as in batch), and cleaned rows
 are appended to a Parquet table through the file sink, whose commit log in
 the checkpoint makes every micro-batch land exactly once across stops,
 restarts and lost executors.
@@ -10,9 +10,10 @@ restarts and lost executors.
 Running reports are streaming aggregations in complete mode. Their keys are
 routes and months, so the state stays small however many flights arrive, and
 no watermark is set: a late row (a flight delivered in a later month's file)
-still updates its month. Each micro-batch writes the complete result as a new
-version of the result table, named after the batch id, so a batch replayed
-after a failure finds that version already in place instead of adding to it.
+still updates its month. Each micro-batch writes the complete result as the next
+version of the result table. A batch replayed after a failure, or a stream
+restarted from nothing, writes a complete result again, which takes the place
+of the one before instead of adding to it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.operators import cleaning, delays, traffic
 from contrail.sources import csv as csv_sources
 
-VERSION = "batch_id"
+VERSION = "version"
 
 
 def read_flight_files(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -101,22 +102,23 @@ def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir:
     """Maintain a streaming aggregation's complete result as versioned snapshots under ``table_dir``.
 
     Each snapshot is written to a hidden staging folder and renamed into place,
-    so readers never see a half-written version; a batch replayed after a
-    failure finds its version already complete and leaves it as it is. Of the
-    versions this query writes, only the latest ``keep`` stay; versions from
-    earlier runs are left alone.
+    so readers never see a half-written version, and numbered after the latest one
+    there, whichever run or checkpoint that came from. One query at a time may write
+    to a table. Of the versions this query writes, only the latest ``keep`` stay;
+    versions from earlier runs are left alone.
     """
     written: list = []
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
         sc = batch.sparkSession.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-        final = hadoop_path(f"{table_dir}/{VERSION}={batch_id}")
-        fs = final.getFileSystem(sc._jsc.hadoopConfiguration())
-        if fs.exists(final):
-            return
         staging = f"{table_dir}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
         batch.write.parquet(staging)
+        table = hadoop_path(table_dir)
+        fs = table.getFileSystem(sc._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(table)]
+        latest = max((int(name.split("=")[1]) for name in names if name.startswith(f"{VERSION}=")), default=-1)
+        final = hadoop_path(f"{table_dir}/{VERSION}={latest + 1}")
         if not fs.rename(hadoop_path(staging), final):
             raise RuntimeError(f"could not move snapshot {staging} into place")
         written.append(final)

@@ -45,15 +45,12 @@ def test_delay_report_scans_its_input_once(spark, sf001):
     assert "Expand" in text
 
 
-def test_broadcast_only_below_the_checked_size(spark, tmp_path):
-    from contrail.operators.joins import bounded_broadcast
-
-    path = str(tmp_path / "lookup")
-    spark.range(3).write.parquet(path)
-    small = spark.read.parquet(path)
-    assert "broadcast" in small.hint("broadcast")._jdf.queryExecution().analyzed().toString().lower()
-    hinted = bounded_broadcast(small, 5)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" in hinted
-    spark.range(10).write.mode("overwrite").parquet(path)
-    grown = bounded_broadcast(spark.read.parquet(path), 5)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in grown
+def test_lookups_are_broadcast_only_while_small(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    assert plan(jobs.clean_opensky_flights(spark, sf001)).count("BroadcastHashJoin") == 3
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "100")
+        assert "BroadcastHashJoin" not in plan(jobs.clean_opensky_flights(spark, sf001))
+    finally:
+        spark.conf.set(limit, before)

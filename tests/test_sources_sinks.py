@@ -56,13 +56,35 @@ def test_flight_list_files_bind_by_header_and_tag_by_file(spark, tmp_path):
     ]
 
 
-def test_flight_list_files_with_another_layout_fail(spark, tmp_path):
+def test_flight_list_files_may_order_their_columns_differently(spark, tmp_path):
     a = write(tmp_path / "a" / "flightlist_20200301_20200331.csv",
               "origin,destination,typecode,firstseen,lastseen\nEHAM,LFPG,B738,,\n", bom=False)
     b = write(tmp_path / "b" / "flightlist_20200401_20200430.csv",
-              "destination,origin,typecode,firstseen,lastseen\nLFPG,EHAM,B738,,\n", bom=False)
-    with pytest.raises(Exception):
-        readers.read_opensky_csv(spark, [a, b]).collect()
+              "destination,extra,origin,typecode,firstseen,lastseen\nEGLL,x,EHRD,E190,,\n", bom=False)
+    rows = readers.read_opensky_csv(spark, [a, b]).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("EHAM", "LFPG", "B738", None, None, "20200301_20200331"),
+        ("EHRD", "EGLL", "E190", None, None, "20200401_20200430")]
+
+
+def test_flight_list_file_without_a_needed_column_fails(spark, tmp_path):
+    a = write(tmp_path / "flightlist_20200301_20200331.csv", "origin,destination,typecode,firstseen,lastseen\n", bom=False)
+    b = write(tmp_path / "flightlist_20200401_20200430.csv", "origin,destination,firstseen,lastseen\n", bom=False)
+    with pytest.raises(ValueError, match="typecode"):
+        readers.read_opensky_csv(spark, [a, b])
+
+
+def test_compaction_aligns_reordered_parts_and_keeps_an_existing_file(spark, tmp_path):
+    write(tmp_path / "report" / "part-0.csv", "origin,flights\nEHAM,3\n", bom=False)
+    write(tmp_path / "report" / "part-1.csv", "flights,origin\n4,EHRD\n", bom=False)
+    target = tmp_path / "report.csv"
+    sinks.compact_folder(spark, str(tmp_path / "report"), str(target))
+    lines = target.read_text().splitlines()
+    assert sorted(lines[1:]) in (["EHAM,3", "EHRD,4"], ["3,EHAM", "4,EHRD"])
+    with pytest.raises(FileExistsError):
+        sinks.compact_folder(spark, str(tmp_path / "report"), str(target))
+    assert target.read_text().splitlines() == lines
+    assert not list(tmp_path.glob("*.staging-*"))
 
 
 def test_eurocontrol_files_with_spaced_headers(spark, tmp_path):

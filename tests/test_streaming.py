@@ -72,10 +72,31 @@ def test_stream_cleaning_and_counts_survive_restart(spark, tmp_path):
     assert _sorted(got) == _sorted(want)
     april = [r for r in got.collect() if r.origin == "EHAM" and r.month == 4]
     assert april[0].flights == 4
-    versions = [f for f in os.listdir(tmp_path / "counts") if f.startswith("batch_id=")]
+    versions = [f for f in os.listdir(tmp_path / "counts") if f.startswith("version=")]
     assert 1 <= len(versions) <= 4  # two runs, each keeping its two latest snapshots
 
 
+def test_counts_recover_from_a_lost_commit_and_a_new_checkpoint(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    prefixes, aircraft, periods = b.lookups(spark)
+
+    def run(checkpoint):
+        raw = streams.read_flight_files(spark, landing, schemas.OPENSKY_RAW)
+        counts = streams.stream_monthly_flight_counts(streams.stream_clean_opensky(raw, prefixes, aircraft, periods))
+        streams.keep_aggregate_current(counts, str(tmp_path / "counts"), str(tmp_path / checkpoint)).awaitTermination(300)
+        return streams.read_current_aggregate(spark, str(tmp_path / "counts"), counts.schema).agg({"flights": "sum"}).head()[0]
+
+    land(spark, tmp_path, MONTHS[:1], landing)
+    assert run("first") == 3
+    for name in ("0", ".0.crc"):  # the snapshot was published, its commit was not
+        os.remove(tmp_path / "first" / "commits" / name)
+    land(spark, tmp_path, MONTHS[1:2], landing)
+    assert run("first") == 6
+    land(spark, tmp_path, MONTHS[2:3], landing)
+    assert run("second") == 9
+
+
 def test_delivered_csv_stream_tags_rows_with_their_file(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
