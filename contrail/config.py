@@ -38,6 +38,7 @@ class StudyConfig:
     reported_destinations: tuple[str, ...] = REPORTED_DESTINATIONS
     baseline_year: int = 2019
     baseline_start: str = "2019-01-01"
+    study_end: str = "2022-11-30"
     top_destinations: int = 10
 
     @property

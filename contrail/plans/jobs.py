@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.operators import cleaning, delays, quality, traffic
+from contrail.operators import cleaning, delays, network, quality, traffic
 from contrail.session import scratch_path, use_utc
-from contrail.sources.tables import StudyTables, load_study_tables
+from contrail.sources.tables import StudyTables, load_study_tables, read_table
 
 
 def tables(spark: SparkSession, data_dir: str) -> StudyTables:
@@ -316,6 +316,48 @@ def observed_vs_filed_duration(spark: SparkSession, data_dir: str, cfg: StudyCon
     return delays.observed_vs_filed_duration(cleaned_flights(t, cfg), cleaned_delays(t, cfg), cfg)
 
 
+# Network --------------------------------------------------------------------------------------
+
+def turnaround_time_by_airport(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Median time on the ground between an airframe's inbound and next outbound flight, per airport and month."""
+    t = tables(spark, data_dir)
+    return network.turnaround_time_by_airport(read_table(spark, data_dir, "fleet_flights"), t.aircraft_types, cfg)
+
+
+def aircraft_mix_by_lockdown(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Mix of regional, narrow-body and wide-body aircraft per route inside and outside lockdowns."""
+    flights = cleaned_flights(tables(spark, data_dir), cfg, overlap="latest")
+    return network.aircraft_mix_by_lockdown(flights, read_table(spark, data_dir, "aircraft_body_classes"))
+
+
+def sensor_coverage_by_route_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of flown flights that the sensors also saw, to tell a drop in traffic from a gap in coverage."""
+    t = tables(spark, data_dir)
+    flown = cleaning.eurocontrol_with_delays(
+        quality.dedupe_eurocontrol_flights(t.eurocontrol), t.region_prefixes, t.aircraft_types, cfg)
+    return network.sensor_coverage_by_route_month(flown, t.opensky, cfg)
+
+
+def longest_route_suspension(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Longest spell without any flight per route, and when service resumed."""
+    t = tables(spark, data_dir)
+    return network.longest_route_suspension(
+        cleaning.opensky_with_times(t.opensky, t.region_prefixes, t.aircraft_types, cfg), cfg)
+
+
+def one_stop_reach_by_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Airports reached directly and with one change per origin and month."""
+    t = tables(spark, data_dir)
+    return network.one_stop_reach_by_month(t.opensky, t.region_prefixes, t.aircraft_types, cfg)
+
+
+def route_detour_by_year(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distance flown against the direct line per route, year and cohort."""
+    t = tables(spark, data_dir)
+    return network.route_detour_by_year(
+        cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))
+
+
 # Data quality ---------------------------------------------------------------------------------
 
 def eligibility_funnel(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -46,6 +46,16 @@ EUROCONTROL_RAW = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+FLEET_FLIGHTS = T.StructType([
+    T.StructField(name, T.StringType())
+    for name in ("icao24", "registration", "typecode", "origin", "destination", "firstseen", "lastseen", "source_file")
+])
+
+AIRCRAFT_BODY_CLASSES = T.StructType([
+    T.StructField("Code", T.StringType()),
+    T.StructField("Body_class", T.StringType()),
+])
+
 REGION_PREFIXES = T.StructType([
     T.StructField("ICAO", T.StringType()),
     T.StructField("Country", T.StringType()),

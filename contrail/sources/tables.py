@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
     "region_prefixes": schemas.REGION_PREFIXES,
     "aircraft_types": schemas.AIRCRAFT_TYPES,
     "lockdown_periods": schemas.LOCKDOWN_PERIODS_RAW,
+    "fleet_flights": schemas.FLEET_FLIGHTS,
+    "aircraft_body_classes": schemas.AIRCRAFT_BODY_CLASSES,
 }
 
 
