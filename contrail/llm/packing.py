@@ -132,7 +132,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` has a ``length`` from 1 to ``capacity``; its other columns are kept, so names of its own
     must not be ``sequence_id`` or ``offset``. Rows are dealt into blocks by their place in the table,
-    so copies and equal lengths spread evenly. An empty table gives an empty result.
+    so copies and equal lengths spread evenly. Blocks hold lengths only; the other columns, token ids
+    among them, join their places by row at the end. An empty table gives an empty result.
     """
     pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     whole = pieces.where(F.col("length") >= capacity)
@@ -141,7 +142,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     columns = [name for name in pieces.columns if name != "_row"]
     blocks = stored(
         rest.groupBy((F.col("_row") % n_blocks).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("_row", *columns))).alias("items")),
+        .agg(F.sort_array(F.collect_list(F.struct("_row", "length"))).alias("items")),
         "blocks",
     )
     lengths = blocks.select("block", F.col("items.length").alias("lengths"))
@@ -181,11 +182,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         best.join(lengths, "block").select("block", "genome", "lengths"), place,
         "block long, places array<struct<sequence_id: long, offset: long>>",
     )
-    packed = (
+    places = (
         blocks.join(placed, "block")
         .select(F.explode(F.arrays_zip("items", "places")).alias("x"))
-        .select(*(F.col("x.items")[name].alias(name) for name in columns), "x.places.sequence_id", "x.places.offset")
+        .select("x.items._row", "x.places.sequence_id", "x.places.offset")
     )
+    packed = rest.join(places, "_row").select(*columns, "sequence_id", "offset")
     return packed.unionByName(
         whole.select(*columns, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     )

@@ -34,8 +34,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into as few training sequences as possible."""
-    return pack_pieces(token_pieces(docs, vocabulary()))
+    """Pack the documents' tokens into as few training sequences as possible; each piece has its token ids."""
+    return pack_pieces(token_pieces(docs, vocabulary(), keep_ids=True))
 
 
 STAGES = [

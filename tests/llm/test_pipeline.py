@@ -2,7 +2,12 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from contrail.llm.packing import END_ID
+from contrail.llm.queries import vocabulary
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -29,3 +34,7 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert changed[0].text == texts[0] and " [EMAIL] " in changed[4].text and changed[4].n_chars == len(changed[4].text)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 1, 4} and len({r.sequence_id for r in packed}) == 1
+    encode = Tokenizer.from_file(vocabulary()).encode
+    for row in packed:
+        ids = encode(changed[row.doc_id].text, add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*ids, END_ID]
