@@ -115,6 +115,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Data
     )
 
 
+def crossing(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` whose n-gram lies in more than one component, with ``home``, the one that has most of its rows.
+
+    Pairs of different components all have a row outside the home, so with only those rows on one
+    side of a join, a large group is never compared with itself.
+    """
+    homes = stored(
+        placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+        .groupBy("shingle").agg(F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("components"))
+        .where("components > 1").select("shingle", F.col("most.component").alias("home")),
+        "homes",
+    )
+    return placed.join(homes, "shingle")
+
+
 def link_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest document reachable by links.
 
@@ -123,7 +138,8 @@ def link_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Large groups of near copies do not make all their pairs. First every document is compared with
     one centre for each n-gram of its prefix, the document with the fewest n-grams of its own. Then
-    only pairs that these links leave in different components are compared, so none is lost.
+    only pairs that these links leave in different components are compared, so none is lost; n-grams
+    within one component are left out before.
     """
     every = stored(ordered_sets(documents, percent), "sets")
     able = every.where("key IS NOT NULL")
@@ -150,8 +166,11 @@ def link_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     # The overlap from here on is at most what follows in either set, at the first n-gram they share.
     positional = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    apart = placed.alias("x").join(
-        placed.alias("y"), met & (F.col("x.component") < F.col("y.component")) & positional & _may_link(percent)
+    between = stored(crossing(placed), "crossing")
+    # Rows of the home meet all others; those meet each other once.
+    once = (F.col("x.component") == F.col("x.home")) | (F.col("x.component") < F.col("y.component"))
+    apart = between.alias("x").join(
+        between.where("component <> home").alias("y"), met & once & positional & _may_link(percent)
     )
     more = _verified(apart.select(*pair), sets, percent)
     components = connected_components(links.union(more))

@@ -7,7 +7,7 @@ import pytest
 from contrail.llm import fingerprints
 from contrail.llm.common import words
 from contrail.llm.components import connected_components
-from contrail.llm.similarity_join import link_similar
+from contrail.llm.similarity_join import crossing, link_similar
 
 
 def brute_force(rows):
@@ -54,6 +54,14 @@ def test_same_as_all_pairs(spark, monkeypatch, seed, range_words, chunk_bytes):
     assert sorted(map(tuple, link_similar(frame).collect())) == brute_force(rows)
 
 
+def test_linked_groups_are_not_compared_with_themselves(spark):
+    linked = [(doc_id, shingle, 1) for doc_id in range(50) for shingle in (7, 8)]
+    rows = crossing(spark.createDataFrame([*linked, (60, 8, 60), (61, 8, 60), (62, 9, 62)], "doc_id long, shingle long, component long"))
+    found = rows.collect()
+    assert sorted(r.doc_id for r in found) == [*range(50), 60, 61]
+    assert {(r.shingle, r.home) for r in found} == {(8, 1)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (2, "a b c d e f"), (4, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
