@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -95,8 +96,9 @@ def candidates(text: str, certain: list[Span]) -> list[Candidate]:
     for kind, m in sorted(found, key=lambda x: x[1].start()):
         while at < len(taken) and taken[at][2] + NEARBY < m.start():
             at += 1
-        near = [span for span in taken[at : at + 8] if span[1] < m.end() + NEARBY]
-        if any(start < m.end() and m.start() < end for _, start, end in near):
+        near = at < len(taken) and taken[at][1] < m.end() + NEARBY
+        begun = takewhile(lambda span: span[1] < m.end(), (taken[k] for k in range(at, len(taken))))
+        if any(m.start() < end for _, _, end in begun):
             continue
         before = text[max(0, m.start() - CONTEXT) : m.start()]
         announced, otherwise = bool(ANNOUNCING.search(before)), bool(OTHERWISE.search(before))
@@ -105,8 +107,8 @@ def candidates(text: str, certain: list[Span]) -> list[Candidate]:
         named = not number and m[0].split()[0] in GIVEN_NAMES
         out.append(Candidate(
             (kind, *m.span()),
-            (strict - plain, 0 if number else 2 * named - 1, announced - otherwise, int(bool(near))),
-            (int(number), int(strict), int(plain), int(named), int(announced), int(otherwise), int(bool(near))),
+            (strict - plain, 0 if number else 2 * named - 1, announced - otherwise, int(near)),
+            (int(number), int(strict), int(plain), int(named), int(announced), int(otherwise), int(near)),
         ))
     return out
 
