@@ -37,6 +37,11 @@ MARKED = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu modal "
     "navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe".split()
 )
+# Parts that go with them; inside an article, other parts show that a name is about the text ("related-work").
+LAYOUT = frozenset(
+    "area bar block body bottom box button buttons card container content entry footer form group header inner item items "
+    "left links list outer panel post posts right row section slot thread top unit widget wrap wrapper".split()
+)
 LABELS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # Frequent function words of English, French, German and Spanish.
@@ -64,6 +69,15 @@ class Block:
     good: bool | None = field(default=None)
 
 
+def marks_boilerplate(label: str, article: bool) -> bool:
+    """Whether a class, id or role names boilerplate: by any part of a name, or by all parts inside an article."""
+    for name in label.lower().split():
+        parts = set(re.findall("[a-z]+", name))
+        if parts & MARKED and (not article or parts <= MARKED | LAYOUT):
+            return True
+    return False
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order, without those inside boilerplate elements."""
     out: list[Block] = []
@@ -100,7 +114,7 @@ def blocks(page: str) -> list[Block]:
             if not closing:
                 _, hidden, article = stack[-1]
                 marked = name not in ("body", "article", "main") and any(
-                    MARKED & set(re.split("[^a-z]+", label.lower())) for label in LABELS.findall(tag[4])
+                    marks_boilerplate(label.strip("\"'"), article) for label in LABELS.findall(tag[4])
                 )
                 hidden |= name in BOILERPLATE or marked or name == "header" and not article
                 stack.append((name, hidden, article or name in ("article", "main")))
@@ -113,25 +127,36 @@ def blocks(page: str) -> list[Block]:
 
 
 def classify(found: list[Block]) -> None:
-    """Set ``good`` of each block: first by its own words and links, then by its nearest decided neighbour."""
+    """Set ``good`` of each block: first by its own words and links, then by its nearest decided neighbour.
+
+    Long text with few stop words is boilerplate only on pages whose language is known, which shows in
+    other long text with many. A page without an article element is judged as one.
+    """
+    density = []
     for block in found:
         known = [word in STOP_WORDS for word in WORD.findall(block.text.lower())]
-        density = sum(known) / max(1, len(known))
+        density.append(sum(known) / max(1, len(known)))
         if block.linked > LINKED * len(block.text):
             block.good = False
-        elif len(block.text) >= LONG and density >= DENSE:
+        elif len(block.text) >= LONG and density[-1] >= DENSE:
             block.good = True
-        elif len(block.text) >= 2 * LONG and density < SPARSE and not block.article:
-            block.good = False
+    language_known = any(block.good for block in found)
+    for block, share in zip(found, density):
+        if block.good is None and not block.article and len(block.text) >= 2 * LONG and share < SPARSE:
+            block.good = not language_known
+    has_article = any(block.article for block in found)
     for article in (True, False):
         part = [block for block in found if block.article == article]
+        if not any(block.good for block in part):
+            # Links alone say nothing about the text around them.
+            for block in part:
+                if block.good is None:
+                    block.good = article or not has_article
         before, after = _nearest(part), _nearest(part[::-1])[::-1]
         for block, (near, good), (next_near, next_good) in zip(part, before, after):
             if block.good is None:
-                # Equally near neighbours of two kinds: in favour of the text; none decided: as the place suggests.
-                block.good = article if near == next_near == len(part) else (
-                    good if near < next_near else next_good if next_near < near else bool(good or next_good)
-                )
+                # Equally near neighbours of two kinds: in favour of the text.
+                block.good = good if near < next_near else next_good if next_near < near else bool(good or next_good)
 
 
 def _nearest(part: list[Block]) -> list[tuple[int, bool | None]]:
@@ -156,7 +181,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page its ``page_id``, ``url``, main text and the text's length in code points.
 
     A missing or empty page, or one of boilerplate only, has the empty text. Unclosed tags and
-    stray brackets are tolerated. Repeated rows each get their row; other columns are not read.
+    stray brackets are tolerated. Repeated rows each get their row, and an empty table none; other columns are
+    not read.
     """
 
     def extract(page_id: int, url: str | None, page: str) -> tuple:
