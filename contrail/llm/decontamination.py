@@ -26,7 +26,7 @@ from contrail.llm.fingerprints import _mix, found_in
 
 # Edited words per word of an item that still count as the item.
 TOLERANCE = 0.2
-# Items with fewer words say nothing about where a text comes from and are not searched.
+# Shorter items are phrases that clean documents hold too: they are found, but drop no document.
 LEAST_WORDS = 5
 WALKS, SAMPLES, PLACES = 8, 5, 3
 # Steps per word: a walk moves on at every other step, so longer ones would only write its end.
@@ -61,6 +61,18 @@ def whole_run(length: int) -> int:
     return min(RUN, (length - edits) // (edits + 1))
 
 
+def opening_runs(items: list[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """For each item the places of the runs that open windows: as many of its rarest as edits cannot all break.
+
+    Each edited word breaks ``width`` runs at most, so one more than that many is enough. Phrases that many
+    items share are left out wherever an item has rarer ones.
+    """
+    every, counts = np.unique(np.concatenate(items), return_counts=True)
+    for own in items:
+        edits = allowed_edits(len(own) + width - 1)
+        yield np.argsort(counts[np.searchsorted(every, own)], kind="stable")[: width * edits + 1]
+
+
 def runs(numbers: np.ndarray, width: int) -> np.ndarray:
     out = numbers[: len(numbers) - width + 1]
     for k in range(1, width):
@@ -108,6 +120,7 @@ class ItemIndex:
 
     names: list[int]
     numbers: list[list[int]]
+    words: list[frozenset[int]]
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by width: sorted runs, their item and place
     keys: np.ndarray
     owners: np.ndarray
@@ -117,16 +130,26 @@ class ItemIndex:
         numbers, item_of = symbols([text for _, text in items])
         lengths = np.bincount(item_of, minlength=len(items))
         starts = np.cumsum(lengths) - lengths
-        kept = np.flatnonzero(lengths >= LEAST_WORDS)
-        by_width: dict[int, list[tuple[int, int, int]]] = {}
+        kept = np.flatnonzero(lengths)
+        own_runs: dict[int, dict[int, np.ndarray]] = {}
         for item in kept.tolist():
             own, width = numbers[starts[item] : starts[item] + lengths[item]], whole_run(int(lengths[item]))
-            by_width.setdefault(width, []).extend((run, item, k) for k, run in enumerate(runs(own, width).tolist()))
+            own_runs.setdefault(width, {})[item] = runs(own, width)
+        by_width = {
+            width: [
+                (run, item, k)
+                for (item, own), places in zip(found.items(), opening_runs(list(found.values()), width))
+                for k, run in zip(places.tolist(), own[places].tolist())
+            ]
+            for width, found in own_runs.items()
+        }
         keys = window_keys(numbers, starts[kept], lengths[kept])
         order = np.argsort(keys, axis=None)
+        own_numbers = [numbers[a : a + n].tolist() for a, n in zip(starts, lengths)]
         return cls(
             [name for name, _ in items],
-            [numbers[a : a + n].tolist() for a, n in zip(starts, lengths)],
+            own_numbers,
+            list(map(frozenset, own_numbers)),
             {
                 width: tuple(np.array(x, t) for x, t in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64)))
                 for width, rows in by_width.items()
@@ -162,6 +185,7 @@ class ItemIndex:
             for window in np.flatnonzero(high > low).tolist():
                 pairs.update((window, item) for item in self.owners[low[window] : high[window]].tolist())
         best: dict[tuple[int, int], int] = {}
+        regions: dict[tuple[int, int], set[int]] = {}
         edges = np.searchsorted(text_of, np.arange(len(texts) + 1))
         for window, item in pairs:
             own = self.numbers[item]
@@ -173,6 +197,11 @@ class ItemIndex:
                 high = min(int(starts[window]) + len(own) + slack, int(edges[text + 1]))
                 if (text, item) in best and not best[text, item]:
                     continue
+                if (low, high) not in regions:
+                    regions[low, high] = set(numbers[low:high].tolist())
+                # Each word that is missing takes an edit; most items that only share a phrase end here.
+                if len(self.words[item] - regions[low, high]) >= slack:
+                    continue
                 edits = closest(own, numbers[low:high].tolist())
                 if edits < slack:
                     best[text, item] = min(edits, best.get((text, item), edits))
@@ -192,9 +221,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` for each benchmark item that a document holds.
 
     Up to a fifth of an item's words may be inserted, deleted or changed; case and punctuation do not
-    count. Items are searched in blocks of bounded size, each against all documents. Missing texts hold
-    nothing, items missing or under five words are not searched, repeated rows are found each, and
-    without documents or items the result is empty. Other columns are not read.
+    count. Items under five words must be there unchanged. Items are searched in blocks of bounded size, each
+    against all documents. Missing texts hold nothing, items without a word are not searched, repeated rows
+    are found each, and without documents or items the result is empty. Other columns are not read.
     """
 
     def found(index: ItemIndex) -> DataFrame:
@@ -207,10 +236,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no item by :func:`find_contamination`."""
+    """The documents, with all their columns, that hold no item of five words or more by :func:`find_contamination`."""
 
     def clean(index: ItemIndex, texts: list[str]) -> list[bool]:
-        held = {text for text, _, _ in index.search(texts)}
+        held = {text for text, item, _ in index.search(texts) if len(index.numbers[item]) >= LEAST_WORDS}
         return [text not in held for text in range(len(texts))]
 
     for index in item_indexes(benchmark):
