@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from contrail.operators.traffic import ROUTE, YM, with_year_month
 
 EARTH_RADIUS_KM = 6371.0
 KM_PER_NAUTICAL_MILE = 1.852
+# Share of an airport's importance that its flights hand on; the rest is spread over all airports.
+HANDED_ON = 0.85
 
 
 def turnaround_time_by_airport(fleet: DataFrame, aircraft: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -122,10 +126,10 @@ def one_stop_reach_by_month(opensky: DataFrame, prefixes: DataFrame, aircraft: D
             .join(further, ["origin", *YM], "left").fillna(0, ["one_stop_airports"]))
 
 
-def great_circle_nm(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def great_circle_nm(lat1: str | Column, lon1: str | Column, lat2: str | Column, lon2: str | Column) -> Column:
     """Great-circle distance in nautical miles between positions in degrees (haversine formula)."""
     a, b = F.radians(lat1), F.radians(lat2)
-    across = F.radians(F.col(lon2) - F.col(lon1))
+    across = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(across / 2), 2)
     return 2 * EARTH_RADIUS_KM / KM_PER_NAUTICAL_MILE * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
@@ -144,3 +148,37 @@ def route_detour_by_year(flown: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("flights"), F.avg("actual_distance_flown_nm").alias("avg_flown_nm"),
                  F.avg(great_circle_nm(*places)).alias("avg_direct_nm"))
             .withColumn("detour_ratio", F.try_divide("avg_flown_nm", "avg_direct_nm")))
+
+
+def importance(origins: np.ndarray, destinations: np.ndarray, flights: np.ndarray, airports: int) -> np.ndarray:
+    """Scores that each airport hands on along its flights, summing to 1; those without departures hand on to all."""
+    departures = np.bincount(origins, flights, airports)
+    shares = HANDED_ON * flights / departures[origins]
+    scores = np.full(airports, 1 / airports)
+    change = 1.0
+    # No score is below this bound, so the error left is far below a thousandth of each.
+    while change > 1e-6 * (1 - HANDED_ON) / airports:
+        spread = (1 - HANDED_ON + HANDED_ON * scores[departures == 0].sum()) / airports
+        new = spread + np.bincount(destinations, scores[origins] * shares, airports)
+        change, scores = np.abs(new - scores).sum(), new
+    return scores
+
+
+def airport_importance_by_month(opensky: DataFrame, aircraft: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each airport's score per month: high where many flights arrive from airports with a high score.
+
+    Spark counts the distinct passenger flights per pair of airports and month. A month's network then has as
+    many rows as pairs of airports, however many flights there are, and is solved in one task.
+    """
+    codes = passenger_codes(aircraft, cfg)
+    flights = (opensky.where("origin <> destination").join(codes, F.col("typecode") == codes["_code"], "left_semi")
+               .select("icao24", parse_opensky_time("firstseen").alias("firstseen"), *ROUTE)
+               .where(F.col("firstseen").isNotNull()).distinct())
+    edges = with_year_month(flights).groupBy(*ROUTE, *YM).agg(F.count(F.lit(1)).alias("flights"))
+
+    def solve(month: pd.DataFrame) -> pd.DataFrame:
+        ends, airports = pd.factorize(pd.concat([month["origin"], month["destination"]]))
+        scores = importance(ends[: len(month)], ends[len(month):], month["flights"].to_numpy(), len(airports))
+        return pd.DataFrame({"airport": airports, "year": month["year"].iat[0], "month": month["month"].iat[0], "score": scores})
+
+    return edges.groupBy(*YM).applyInPandas(solve, "airport string, year int, month int, score double")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.operators import cleaning, delays, network, quality, traffic
+from contrail.operators import cleaning, delays, fleet, geography, network, quality, series, traffic
 from contrail.session import scratch_path, use_utc
 from contrail.sources.tables import StudyTables, load_study_tables, read_table
 
@@ -358,6 +358,58 @@ def route_detour_by_year(spark: SparkSession, data_dir: str, cfg: StudyConfig =
         cleaning.eurocontrol_with_delays(t.eurocontrol, t.region_prefixes, t.aircraft_types, cfg))
 
 
+def airport_importance_by_month(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How central each airport is in the month's network of passenger flights."""
+    t = tables(spark, data_dir)
+    return network.airport_importance_by_month(t.opensky, t.aircraft_types, cfg)
+
+
+def fill_missing_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw observed flights with unknown airports completed from the first and last position seen."""
+    t = tables(spark, data_dir)
+    return geography.fill_missing_airports(t.opensky, geography.airport_positions(t.eurocontrol))
+
+
+# Series ---------------------------------------------------------------------------------------
+
+def expected_traffic_without_lockdown(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly flights per route against a seasonal forecast learned before the first lockdown."""
+    t = tables(spark, data_dir)
+    flights = cleaning.opensky_with_times(t.opensky, t.region_prefixes, t.aircraft_types, cfg)
+    return series.expected_traffic_without_lockdown(flights, t.lockdown_periods, cfg)
+
+
+def traffic_change_points(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Months in which a route's traffic moved to a new lasting level."""
+    t = tables(spark, data_dir)
+    return series.traffic_change_points(cleaning.opensky_with_times(t.opensky, t.region_prefixes, t.aircraft_types, cfg), cfg)
+
+
+def busiest_airborne_minute(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Most flights in the air at once per day, and when."""
+    return series.busiest_airborne_minute(tables(spark, data_dir).opensky, cfg)
+
+
+# Fleet ----------------------------------------------------------------------------------------
+
+def match_flights_across_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filed flight with the sensor flight that is the same one, if any."""
+    use_utc(spark)
+    return fleet.match_flights_across_feeds(read_table(spark, data_dir, "fleet_filings"), read_table(spark, data_dir, "fleet_flights"))
+
+
+def unify_flight_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight of both fleet feeds once, each feed's gaps filled from the other."""
+    use_utc(spark)
+    return fleet.unify_flight_feeds(read_table(spark, data_dir, "fleet_filings"), read_table(spark, data_dir, "fleet_flights"))
+
+
+def delay_propagation_by_airframe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's delay, the part inherited from its aircraft's late arrival, and where the chain began."""
+    use_utc(spark)
+    return fleet.delay_propagation_by_airframe(read_table(spark, data_dir, "fleet_filings"))
+
+
 # Data quality ---------------------------------------------------------------------------------
 
 def eligibility_funnel(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contrail.config import DEFAULT_CONFIG
 from contrail.operators.delays import COHORT
 from contrail.plans import jobs
-from contrail.session import scratch_path
+from contrail.session import scratch_path, stored
 from contrail.sinks.csv import CSV_OPTIONS, write_csv, write_single_csv, write_split_by_name
 from contrail.sources.csv import read_cleaned_delays, read_cleaned_flights
 
@@ -34,17 +34,19 @@ def _folder(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 def _folders(df: DataFrame, out_dir: str | None, name: Column, expected: list[str]) -> DataFrame:
     """Write ``df`` as the ``expected`` CSV folders, ``name`` giving each row's; one without rows has a header only."""
     out = out_dir or scratch_path(df.sparkSession, "reports")
-    tagged = df.withColumn("_report", name)
-    write_split_by_name(tagged, out, "_report")
-    filled = {row[0] for row in tagged.select("_report").distinct().collect()}  # a few reported names
-    for empty in set(expected) - filled:
+    filled = write_split_by_name(df.withColumn("_report", name), out, "_report")
+    for empty in set(expected) - set(filled):
         write_csv(df.limit(0), f"{out}/{empty}")
     return _read_back(df, *(f"{out}/{report}" for report in expected))
 
 
 def _cohorts(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Write one folder with a single file for the COVID cohort and one for the other."""
+    """Write one folder with a single file for the COVID cohort and one for the other.
+
+    The report is computed once and kept in the shared checkpoint folder, from which both are written.
+    """
     out = out_dir or scratch_path(df.sparkSession, "reports")
+    df = stored(df, "delays")
     paths = {f"{out}/{name}covid": F.col(COHORT), f"{out}/{name}nocovid": ~F.col(COHORT)}
     for path, cohort in paths.items():
         write_single_csv(df.where(cohort), path)
@@ -128,3 +130,11 @@ def delays_by_route(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def delays_by_aircraft(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Yearly mean delays, written as ``aircraftcovid`` and ``aircraftnocovid``."""
     return _cohorts(jobs.delays_by_aircraft(spark, data_dir), out_dir, "aircraft")
+
+
+def unify_flight_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every flight of both fleet feeds once, written as the Parquet table ``flights``."""
+    flights = jobs.unify_flight_feeds(spark, data_dir)
+    path = f"{out_dir or scratch_path(spark, 'unified')}/flights"
+    flights.write.parquet(path)
+    return spark.read.schema(flights.schema).parquet(path)

@@ -51,6 +51,12 @@ FLEET_FLIGHTS = T.StructType([
     for name in ("icao24", "registration", "typecode", "origin", "destination", "firstseen", "lastseen", "source_file")
 ])
 
+FLEET_FILINGS = T.StructType([T.StructField("ectrl_id", T.LongType())] + [
+    T.StructField(name, T.StringType())
+    for name in ("adep", "ades", "filed_off_block_time", "filed_arrival_time", "actual_off_block_time",
+                 "actual_arrival_time", "ac_type", "ac_operator", "ac_registration", "ac_address", "source_file")
+])
+
 AIRCRAFT_BODY_CLASSES = T.StructType([
     T.StructField("Code", T.StringType()),
     T.StructField("Body_class", T.StringType()),

@@ -42,33 +42,39 @@ def write_by_key(df: DataFrame, path: str, keys: list[str], mode: str = "errorif
     df.write.mode(mode).partitionBy(*keys).options(**CSV_OPTIONS).csv(path)
 
 
-def write_split_by_name(df: DataFrame, out_dir: str, name_col: str, mode: str = "errorifexists") -> None:
-    """Write one CSV folder ``out_dir/<name>`` per value of ``name_col``, all in one job.
+def write_split_by_name(df: DataFrame, out_dir: str, name_col: str, mode: str = "errorifexists") -> list[str]:
+    """Write one CSV folder ``out_dir/<name>`` per value of ``name_col``, all in one job; returns the names.
 
-    Rows are written once, split by a copy of the name column, and the
-    ``<name_col>=<name>`` folders are then renamed to ``<name>``; the files keep
-    every other column.
+    Rows are written once, split by the name column, and the ``<name_col>=<name>`` folders are then
+    renamed to ``<name>``; the files keep every other column. With ``mode="append"`` existing folders
+    take the new part files beside their own; otherwise any existing one is an error, and nothing is
+    written. Other modes are refused, because reports are never replaced in place.
     """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError(f"mode must be 'errorifexists' or 'append', not {mode!r}")
     spark = df.sparkSession
     staging = f"{out_dir}/_split-{uuid.uuid4().hex[:12]}"
-    write_by_key(df, staging, [name_col], mode)
-    jvm = spark.sparkContext._jvm
+    write_by_key(df, staging, [name_col])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     staging_path, fs = _fs(spark, staging)
     prefix = f"{name_col}="
-    for status in fs.listStatus(staging_path):
-        folder = status.getPath().getName()
-        if status.isDirectory() and folder.startswith(prefix):
-            name = unquote(folder[len(prefix):])
-            target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
-            if fs.exists(target) and mode == "errorifexists":
-                raise FileExistsError(f"{out_dir}/{name}")
-            # A folder of an earlier run takes the new part files; renaming onto it would nest them.
-            moves = ([(f.getPath(), jvm.org.apache.hadoop.fs.Path(target, f.getPath().getName()))
-                      for f in fs.listStatus(status.getPath())] if fs.exists(target) else [(status.getPath(), target)])
+    try:
+        folders = {unquote(s.getPath().getName()[len(prefix):]): s.getPath() for s in fs.listStatus(staging_path)
+                   if s.isDirectory() and s.getPath().getName().startswith(prefix)}
+        existing = {name for name in folders if fs.exists(path(f"{out_dir}/{name}"))}
+        if existing and mode == "errorifexists":
+            raise FileExistsError(", ".join(f"{out_dir}/{name}" for name in sorted(existing)))
+        for name, folder in folders.items():
+            target = path(f"{out_dir}/{name}")
+            # Renaming onto an existing folder would nest the new one in it.
+            moves = ([(f.getPath(), path(target, f.getPath().getName())) for f in fs.listStatus(folder)]
+                     if name in existing else [(folder, target)])
             for source, destination in moves:
                 if not fs.rename(source, destination):
                     raise OSError(f"could not move {source} to {destination}")
-    fs.delete(staging_path, True)
+    finally:
+        fs.delete(staging_path, True)
+    return sorted(folders)
 
 
 def _fs(spark: SparkSession, path: str):

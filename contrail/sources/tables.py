@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "aircraft_types": schemas.AIRCRAFT_TYPES,
     "lockdown_periods": schemas.LOCKDOWN_PERIODS_RAW,
     "fleet_flights": schemas.FLEET_FLIGHTS,
+    "fleet_filings": schemas.FLEET_FILINGS,
     "aircraft_body_classes": schemas.AIRCRAFT_BODY_CLASSES,
 }
 

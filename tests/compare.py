@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("opensky_flights", "ectrl_flights", "region_prefixes", "aircraft_types", "lockdown_periods", "fleet_flights",
-          "aircraft_body_classes")
+          "fleet_filings", "aircraft_body_classes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

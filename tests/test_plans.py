@@ -1,5 +1,6 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import inspect
 import re
 
 import pytest
@@ -27,13 +28,10 @@ def test_origin_filters_reach_the_scan(spark, sf001):
 
 
 def test_no_plan_runs_python_or_pairs_rows(spark, sf001):
-    names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))]
-    skip = {"tables", "cleaned_flights", "cleaned_delays", "validate_opensky_rows", "validate_eurocontrol_rows",
-            "load_study_tables", "scratch_path", "use_utc"}
-    for name in names:
-        if name in skip or name[0].isupper():
+    helpers = {"tables", "cleaned_flights", "cleaned_delays", "validate_opensky_rows", "validate_eurocontrol_rows"}
+    for name, job in inspect.getmembers(jobs, inspect.isfunction):
+        if name in helpers or name.startswith("_") or job.__module__ != jobs.__name__:
             continue
-        job = getattr(jobs, name)
         text = plan(job(spark, sf001))
         assert "EvalPython" not in text and "PythonUDF" not in text, name
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, name

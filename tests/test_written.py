@@ -54,6 +54,19 @@ def test_appended_splits_stay_in_their_folder(spark, tmp_path):
     assert spark.read.options(**CSV_OPTIONS).csv(f"{tmp_path}/a").count() == 2
 
 
+def test_a_refused_split_changes_nothing(spark, tmp_path):
+    from contrail.sinks.csv import write_split_by_name
+
+    frame = spark.createDataFrame([("a", 1), ("b", 2)], "report string, n int")
+    assert write_split_by_name(frame.where("report = 'b'"), str(tmp_path), "report") == ["b"]
+    before = sorted(map(str, tmp_path.rglob("*")))
+    with pytest.raises(FileExistsError):
+        write_split_by_name(frame, str(tmp_path), "report")
+    with pytest.raises(ValueError):
+        write_split_by_name(frame, str(tmp_path), "report", "overwrite")
+    assert sorted(map(str, tmp_path.rglob("*"))) == before
+
+
 def test_a_month_rerun_without_flights_ends_up_empty(spark, tmp_path):
     from contrail.sinks.partitioned import replace_file_partitions
 
