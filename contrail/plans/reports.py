@@ -8,68 +8,68 @@ Each suite returns a manifest DataFrame: ``report``, ``path``, ``rows``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.operators import delays, traffic
+from contrail.operators import delays, totals, traffic
 from contrail.plans import jobs
 from contrail.schemas import CLEANED_FLIGHTS
-from contrail.session import scratch_path
-from contrail.sinks.csv import compact_folder, write_csv, write_single_csv, write_split_by_name
+from contrail.session import scratch_path, side_by_side, stored
+from contrail.sinks.csv import compact_folders, write_csv, write_single_csv, write_split_by_name
 from contrail.sources.csv import read_cleaned_delays, read_cleaned_flights
 
 MANIFEST_SCHEMA = "report string, path string, rows bigint"
 
+# Reports that are one folder each, with the operator that gives their rows.
+WHOLE_REPORTS = {
+    "flight_count": "route_flight_counts", "min_max_duration": "monthly_duration_range",
+    "min_max_numflights": "daily_flight_count_range", "avg_duration": "lockdown_duration_comparison",
+    "avg_flights_per_month": "lockdown_traffic_comparison",
+}
+
 
 def _write_all(reports: dict[str, DataFrame], out_dir: str, mode: str, single_file: bool = False) -> list[tuple]:
-    manifest = []
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}"
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write each report once; its rows are counted on the way."""
+
+    def write(name: str) -> tuple:
+        path, counted = f"{out_dir}/{name}", Observation()
+        df = reports[name].observe(counted, F.count(F.lit(1)).alias("rows"))
         (write_single_csv if single_file else write_csv)(df, path, mode)
-        manifest.append((name, path, df.count()))
-        df.unpersist()
-    return manifest
+        return name, path, counted.get["rows"]
+
+    return side_by_side(write, reports)
 
 
 def _write_split(df: DataFrame, names: Column, expected: list[str], out_dir: str, mode: str) -> list[tuple]:
     """Write several reports held in one DataFrame (``names`` gives each row's report) in one job."""
-    tagged = df.withColumn("_report", names).persist(StorageLevel.MEMORY_AND_DISK)
-    write_split_by_name(tagged, out_dir, "_report", mode)
-    counts = {r["_report"]: r["n"] for r in tagged.groupBy("_report").agg(F.count(F.lit(1)).alias("n")).collect()}
-    tagged.unpersist()
-    manifest = []
-    for name in expected:
-        if name not in counts:
-            # A report with no rows still gets its folder, with a header only.
-            write_csv(df.limit(0), f"{out_dir}/{name}", mode)
-        manifest.append((name, f"{out_dir}/{name}", counts.get(name, 0)))
-    return manifest
+    counted = Observation()
+    tagged = df.withColumn("_report", names).observe(counted, *[F.count_if(F.col("_report") == n).alias(n) for n in expected])
+    filled = write_split_by_name(tagged, out_dir, "_report", mode)
+    # A report with no rows still gets its folder, with a header only.
+    side_by_side(lambda name: write_csv(df.limit(0), f"{out_dir}/{name}", mode), set(expected) - set(filled))
+    return [(name, f"{out_dir}/{name}", counted.get[name]) for name in expected]
 
 
 def traffic_suite(cleaned: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """The traffic reports by output name: route counts, monthly counts per reported origin,
-    monthly mean flight time per reported route, ranges and lockdown comparisons."""
-    reports = {"flight_count": traffic.route_flight_counts(cleaned)}
-    monthly = traffic.monthly_flight_counts(cleaned, cfg)
+    """The 18 traffic reports by output name: route counts, monthly counts per reported origin, monthly mean
+    flight time per reported route, ranges and lockdown comparisons.
+
+    The flights are read once, for daily totals in the shared checkpoint folder that all reports start from.
+    """
+    found = totals.traffic_reports(stored(totals.daily_route_totals(cleaned, cfg), "totals"), cfg)
+    reports = {name: found[operator] for name, operator in WHOLE_REPORTS.items()}
     for origin in cfg.reported_origins:
-        reports[f"flight_count_{origin}"] = monthly.where(F.col("origin") == origin)
-    avg = traffic.monthly_avg_duration(cleaned, cfg)
+        reports[f"flight_count_{origin}"] = found["monthly_flight_counts"].where(F.col("origin") == origin)
     for origin, destination in cfg.reported_routes:
-        reports[f"avg_timedif_{origin}_{destination}"] = avg.where(
+        reports[f"avg_timedif_{origin}_{destination}"] = found["monthly_avg_duration"].where(
             (F.col("origin") == origin) & (F.col("destination") == destination))
-    reports["min_max_duration"] = traffic.monthly_duration_range(cleaned)
-    reports["min_max_numflights"] = traffic.daily_flight_count_range(cleaned)
-    reports["avg_duration"] = traffic.lockdown_duration_comparison(cleaned)
-    reports["avg_flights_per_month"] = traffic.lockdown_traffic_comparison(cleaned)
     return reports
 
 
 def delay_suite(cleaned_delays: DataFrame) -> dict[str, DataFrame]:
     """The eight delay reports by output name (``<report>covid`` / ``<report>nocovid``), from one scan."""
-    combined = delays.delay_report(cleaned_delays).persist(StorageLevel.MEMORY_AND_DISK)
+    combined = stored(delays.delay_report(cleaned_delays), "delays")
     reports = {}
     for name, _, _ in delays.DELAY_REPORTS:
         one = delays.split_delay_report(combined, name)
@@ -80,19 +80,14 @@ def delay_suite(cleaned_delays: DataFrame) -> dict[str, DataFrame]:
 
 def write_traffic_suite(cleaned: DataFrame, out_dir: str, cfg: StudyConfig = DEFAULT_CONFIG,
                         mode: str = "errorifexists") -> list[tuple]:
-    """Write the traffic suite. Per-origin and per-route reports are written in one job each."""
-    suite = traffic_suite(cleaned, cfg)
-    single = {k: v for k, v in suite.items()
-              if not k.startswith("flight_count_") and not k.startswith("avg_timedif_")}
+    """Write the reports of :func:`traffic_suite`; those per origin and per route are written in one job each."""
+    found = totals.traffic_reports(stored(totals.daily_route_totals(cleaned, cfg), "totals"), cfg)
     origins = [f"flight_count_{o}" for o in cfg.reported_origins]
     routes = [f"avg_timedif_{o}_{d}" for o, d in cfg.reported_routes]
-    manifest = _write_all({"flight_count": single.pop("flight_count")}, out_dir, mode)
-    monthly = traffic.monthly_flight_counts(cleaned, cfg)
-    manifest += _write_split(monthly, F.concat(F.lit("flight_count_"), "origin"), origins, out_dir, mode)
-    avg = traffic.monthly_avg_duration(cleaned, cfg)
-    manifest += _write_split(avg, F.concat(F.lit("avg_timedif_"), "origin", F.lit("_"), "destination"),
+    manifest = _write_all({name: found[operator] for name, operator in WHOLE_REPORTS.items()}, out_dir, mode)
+    manifest += _write_split(found["monthly_flight_counts"], F.concat(F.lit("flight_count_"), "origin"), origins, out_dir, mode)
+    manifest += _write_split(found["monthly_avg_duration"], F.concat(F.lit("avg_timedif_"), "origin", F.lit("_"), "destination"),
                              routes, out_dir, mode)
-    manifest += _write_all(single, out_dir, mode)
     return manifest
 
 
@@ -133,10 +128,8 @@ def run_full_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     series = traffic.monthly_duration_series(traffic.monthly_avg_duration(cleaned, cfg))
     manifest += _write_all({"duration_series": series}, f"{out}/series", "errorifexists", single_file=True)
 
-    compacted = []
-    for name, path, rows in list(manifest):
-        target = compact_folder(spark, path, f"{out}/res_stats/{name}.csv")
-        compacted.append((f"{name}.csv", target, rows))
+    compact_folders(spark, {path: f"{out}/res_stats/{name}.csv" for name, path, _ in manifest})
+    compacted = [(f"{name}.csv", f"{out}/res_stats/{name}.csv", rows) for name, _, rows in manifest]
     cleaned_rows = [("cleaned_opensky_flights", f"{out}/cleaned/opensky_flights", cleaned.count()),
                     ("cleaned_eurocontrol_flights", f"{out}/cleaned/eurocontrol_flights", cleaned_e.count())]
     return spark.createDataFrame(cleaned_rows + manifest + compacted, MANIFEST_SCHEMA)

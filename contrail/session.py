@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Small jobs, such as writing one report each, that run beside each other.
+JOBS_AT_ONCE = 8
+
 
 # Settings for large runs: adaptive execution re-plans joins and partition counts from measured
 # sizes, splits skewed join partitions, and keeps shuffle partitions near the advisory size.
@@ -64,3 +70,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(job: Callable[[Any], Any], items: Iterable) -> list:
+    """``job`` of each item, in order; Spark runs several of these small jobs at the same time."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return list(pool.map(job, items))

@@ -10,10 +10,12 @@ are kept (Spark's CSV writer trims them by default), because codes such as
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.session import side_by_side
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
@@ -84,23 +86,37 @@ def _fs(spark: SparkSession, path: str):
 
 
 def compact_folder(spark: SparkSession, folder: str, target_file: str) -> str:
-    """Merge a report folder's part files into one CSV file with a single header.
+    """Merge one report folder as :func:`compact_folders` does; returns ``target_file``."""
+    compact_folders(spark, {folder: target_file})
+    return target_file
+
+
+def compact_folders(spark: SparkSession, targets: dict[str, str]) -> None:
+    """Merge each report folder's part files into one CSV file with a single header; ``targets`` names the files.
 
     Columns are aligned by header name, in the order of the first part; a part with
-    other columns is an error. Marker files such as ``_SUCCESS`` and header-only parts
-    contribute nothing. The source folder is left unchanged, and so is a target that
-    already exists, which is an error too. Returns ``target_file``.
+    other columns is an error. Values stay as written. Marker files such as ``_SUCCESS`` and
+    header-only parts contribute nothing. The folders are left unchanged, and so is a target that
+    already exists, which is an error too.
     """
-    from contrail.sources.csv import read_csv_by_header
-
-    target, fs = _fs(spark, target_file)
-    if fs.exists(target):
-        raise FileExistsError(target_file)
-    staging = f"{target_file}.staging-{uuid.uuid4().hex[:12]}"
-    write_single_csv(read_csv_by_header(spark, folder), staging)
-    staging_path, _ = _fs(spark, staging)
-    part = next(s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-"))
-    if not fs.rename(part, target):
-        raise OSError(f"could not move {part} to {target_file}")
-    fs.delete(staging_path, True)
-    return target_file
+    from contrail.sources.csv import read_csv_by_header, read_headers
+
+    for target_file in targets.values():
+        target, fs = _fs(spark, target_file)
+        if fs.exists(target):
+            raise FileExistsError(target_file)
+    headers = read_headers(spark, list(targets))
+
+    def compact(folder: str) -> None:
+        target, fs = _fs(spark, targets[folder])
+        place = _fs(spark, folder)[0].toUri().getPath().rstrip("/") + "/"
+        own = {file: header for file, header in headers.items() if urlsplit(file).path.startswith(place)}
+        staging = f"{targets[folder]}.staging-{uuid.uuid4().hex[:12]}"
+        write_single_csv(read_csv_by_header(spark, folder, own), staging)
+        staging_path, _ = _fs(spark, staging)
+        part = next(s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-"))
+        if not fs.rename(part, target):
+            raise OSError(f"could not move {part} to {targets[folder]}")
+        fs.delete(staging_path, True)
+
+    side_by_side(compact, targets)

@@ -10,13 +10,14 @@ is ever read by position.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,32 +33,44 @@ from contrail.functions.columns import (
 )
 from contrail.operators.periods import utc_midnight
 
-# Files whose first lines are looked at together.
-HEADERS_AT_ONCE = 16
-
 
 def _file_path():
     """Path of the file each row was read from."""
     return F.col("_metadata.file_path")
 
 
-def _header(spark: SparkSession, paths: str | list[str], sep: str = ",") -> list[str]:
-    """Column names from the first line of the first file (no data is scanned)."""
-    return spark.read.options(header="true", sep=sep, escape='"').csv(paths).columns
+def _first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of a partition; the rest of its file is not read."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch.slice(0, 1)
+            return
 
 
-def _read_layouts(spark: SparkSession, paths: str | list[str],
-                  read: Callable[[list[str], str | list[str]], DataFrame]) -> DataFrame:
-    """Call ``read`` with each distinct header and the files that carry it; stack the results by name.
+def read_headers(spark: SparkSession, paths: str | list[str]) -> dict[str, tuple[str, ...]]:
+    """Column names of every CSV file under ``paths`` by file, from the files' first lines.
 
-    Only the files' first lines are read to group them. Files without any line hold no rows and are left out.
+    One distributed job looks at all files, a task each, and stops after the first line. Files without a
+    line are left out. Only names come to the driver, one short list per file.
     """
-    files = [unquote(f) for f in spark.read.text(paths).inputFiles()]
+    lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # With an opening cost as large as a partition, no two files share a task.
+    cost, size = "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, size)
+    try:
+        first = lines.mapInArrow(_first_rows, lines.schema).where("file_block_start = 0").collect()
+    finally:
+        spark.conf.set(cost, before)
+    return {unquote(row.file_path): tuple(next(csv.reader([row.value.removeprefix("\ufeff")]), ())) for row in first}
+
+
+def _read_layouts(spark: SparkSession, paths: str | list[str], read: Callable[[list[str], str | list[str]], DataFrame],
+                  headers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Call ``read`` with each distinct header and the files that carry it; stack the results by name."""
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        for file, header in zip(files, pool.map(lambda f: tuple(_header(spark, f)), files)):
-            groups[header].append(file)
-    groups.pop((), None)
+    for file, header in sorted((read_headers(spark, paths) if headers is None else headers).items()):
+        groups[header].append(file)
     if len(groups) <= 1:
         return read(list(next(iter(groups), ())), paths)
     return reduce(DataFrame.unionByName, [read(list(header), group) for header, group in groups.items()])
@@ -204,9 +217,13 @@ def read_matching_files(spark: SparkSession, folder: str, glob: str, schema: T.S
             .csv(folder))
 
 
-def read_csv_by_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """CSV files as text columns named by their header; all must have the same columns, in any order."""
-    return _read_layouts(spark, paths, lambda header, files: _read_checked(spark, files, schemas.all_strings(header)))
+def read_csv_by_header(spark: SparkSession, paths: str | list[str], headers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """CSV files as text columns named by their header; all must have the same columns, in any order.
+
+    ``headers`` are those of :func:`read_headers`, if already known.
+    """
+    return _read_layouts(
+        spark, paths, lambda header, files: _read_checked(spark, files, schemas.all_strings(header)), headers)
 
 
 def union_by_name(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
@@ -236,6 +253,7 @@ __all__ = [
     "read_csv_by_position",
     "read_eurocontrol_csv",
     "read_eurocontrol_raw_csv",
+    "read_headers",
     "read_lockdown_periods",
     "read_lockdown_periods_text",
     "read_matching_files",

@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import delays, traffic
+from contrail.operators import delays, totals, traffic
 from contrail.plans import jobs, reports
 from tests.compare import rows_of
 
@@ -64,3 +65,14 @@ def test_traffic_report_writes_the_eighteen_reports(spark, sf0001, tmp_path):
     for origin in cfg.reported_origins:
         assert manifest[f"flight_count_{origin}"] == monthly.where(F.col("origin") == origin).count()
     assert manifest["flight_count"] == traffic.route_flight_counts(c).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_from_daily_totals_equal_those_from_flights(spark, data_root, folder):
+    cleaned = jobs.clean_opensky_flights(spark, str(data_root / folder))
+    found = totals.traffic_reports(totals.daily_route_totals(cleaned))
+    assert len(found) == 7
+    for name, report in found.items():
+        plain = getattr(traffic, name)(cleaned)
+        assert report.schema.simpleString() == plain.schema.simpleString(), name
+        assert _sorted(report) == _sorted(plain) != [], name
