@@ -19,7 +19,7 @@ WITH t AS (
 )
 SELECT origin, destination, typecode, statfor_market_segment, ac_operator,
        CAST(epoch(fa) AS BIGINT) - CAST(epoch(fob) AS BIGINT) AS filed_time_difference,
-       aob AS actual_departure,
+       aob AS actual_departure, aa AS actual_arrival,
        regexp_extract(source_file, 'Flights_(\d{4}_\d{2})', 1) AS filename,
        coalesce(aob >= TIMESTAMP '2020-01-17 00:00:00' AND aob <= TIMESTAMP '2022-05-30 00:00:00', false) AS is_during_covid,
        CAST(epoch(aob) AS BIGINT) - CAST(epoch(fob) AS BIGINT) AS delay_departure,

@@ -5,12 +5,13 @@ import os
 
 import pytest
 
-from contrail.plans import jobs
+from contrail.plans import jobs, publish
 from contrail.plans.statements import statement, statement_names
 from tests.compare import assert_same_rows, duck, duck_rows
 
 ORDERED = {"monthly_duration_series", "preview_cleaned_flights"}
-WRITES_TABLES = {"validate_opensky_rows", "validate_eurocontrol_rows"}
+WRITES_TABLES = {"validate_opensky_rows", "validate_eurocontrol_rows", "build_dashboard_tables"}
+JOBS = dict(inspect.getmembers(jobs, inspect.isfunction) + inspect.getmembers(publish, inspect.isfunction))
 
 
 def _folders():
@@ -22,7 +23,7 @@ def _folders():
 @pytest.mark.parametrize("name", statement_names())
 def test_job_matches_statement(spark, data_root, tmp_path, name, folder):
     data_dir = str(data_root / folder)
-    job = getattr(jobs, name)
+    job = JOBS[name]
     kwargs = {"out_dir": str(tmp_path / "out")} if name in WRITES_TABLES else {}
     got = job(spark, data_dir, **kwargs)
     want = duck_rows(duck(data_dir), statement(name))
@@ -30,5 +31,4 @@ def test_job_matches_statement(spark, data_root, tmp_path, name, folder):
 
 
 def test_every_statement_has_a_job():
-    names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)}
-    assert set(statement_names()) <= names
+    assert set(statement_names()) <= set(JOBS)
