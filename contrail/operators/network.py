@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
-from contrail.functions.columns import parse_opensky_time, seconds_between
+from contrail.functions.columns import epoch_seconds, parse_opensky_time, seconds_between
 from contrail.operators.eligibility import keep_eligible, origin_in_country, origin_not_excluded, passenger_codes
 from contrail.operators.periods import lockdown_flag, utc_date
+from contrail.operators.sequences import last_before, month_number
 from contrail.operators.traffic import ROUTE, YM, with_year_month
 
 EARTH_RADIUS_KM = 6371.0
@@ -30,9 +31,9 @@ def turnaround_time_by_airport(fleet: DataFrame, aircraft: DataFrame, cfg: Study
     flights = (fleet.select("icao24", parse_opensky_time("firstseen").alias("firstseen"),
                             parse_opensky_time("lastseen").alias("lastseen"), *ROUTE, "typecode")
                .where(F.col("firstseen").isNotNull()).distinct())
-    in_order = Window.partitionBy("icao24").orderBy("firstseen", "lastseen", *ROUTE, "typecode")
-    inbound = F.lag(F.struct("firstseen", "lastseen", "destination")).over(in_order)
-    turnarounds = flights.withColumn("inbound", inbound).where(
+    flights = last_before(flights.withColumn("chunk", month_number("firstseen")), "icao24", "chunk",
+                          ["firstseen", "lastseen", *ROUTE, "typecode"], F.struct("firstseen", "lastseen", "destination"), "inbound")
+    turnarounds = flights.where(
         (F.col("inbound.destination") == F.col("origin"))
         & (F.col("inbound.firstseen") <= F.col("inbound.lastseen")) & (F.col("inbound.lastseen") <= F.col("firstseen"))
         & origin_in_country(F.col("origin"), cfg) & origin_not_excluded(F.col("origin"), cfg))
@@ -81,11 +82,10 @@ def sensor_coverage_by_route_month(flown: DataFrame, opensky: DataFrame, cfg: St
     sightings = (opensky.select("registration", parse_opensky_time("firstseen").alias("at")).dropna().distinct()
                  .withColumn("sighted", F.col("at")))
     # Latest first; of equal times the sighting first, so that the flight finds it.
-    later = (Window.partitionBy("registration").orderBy(F.desc("at"), F.desc_nulls_last("sighted"))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (flights.unionByName(sightings, allowMissingColumns=True)
-            .withColumn("next_sighting", F.last("sighted", ignorenulls=True).over(later))
-            .where(F.col("sighted").isNull())
+    events = flights.unionByName(sightings, allowMissingColumns=True).withColumns({
+        "chunk": -month_number("at"), "back": -epoch_seconds("at"), "is_flight": F.col("sighted").isNull()})
+    return (last_before(events, "registration", "chunk", ["back", "is_flight"], F.col("sighted"), "next_sighting")
+            .where("is_flight")
             .groupBy(*ROUTE, *YM)
             .agg(F.count(F.lit(1)).alias("flown_flights"),
                  F.count_if(F.col("next_sighting") <= F.col("actual_arrival")).alias("seen_flights"))
