@@ -130,7 +130,7 @@ def delay_propagation_by_airframe(filings: DataFrame) -> DataFrame:
     flights = (filed_flights(filings).dropna(subset=["address", "filed_off_block", "filed_arrival", "off_block", "in_block"])
                .select("address", "adep", "ades", "filed_off_block", "in_block", *order,
                        month_number("off_block").alias("month")))
-    flights = numbered(flights, "address", "month", order, "number")
+    flights = numbered(stored(flights, "flights"), "address", "month", order, "number")
     flights = last_before(flights, "address", "month", order, F.struct("ades", "in_block"), "before")
     delay = F.greatest(seconds_between("filed_off_block", "off_block"), F.lit(0))
     waited = seconds_between("filed_off_block", "before.in_block") + SHORTEST_STOP_SECONDS

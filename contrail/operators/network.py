@@ -15,6 +15,7 @@ from contrail.operators.eligibility import keep_eligible, origin_in_country, ori
 from contrail.operators.periods import lockdown_flag, utc_date
 from contrail.operators.sequences import last_before, month_number
 from contrail.operators.traffic import ROUTE, YM, with_year_month
+from contrail.session import stored
 
 EARTH_RADIUS_KM = 6371.0
 KM_PER_NAUTICAL_MILE = 1.852
@@ -115,7 +116,8 @@ def one_stop_reach_by_month(opensky: DataFrame, prefixes: DataFrame, aircraft: D
     """Airports each of the country's airports reaches directly, and further ones with one change in the same month."""
     anywhere = replace(cfg, origin_prefix="", excluded_origins=())
     timed = keep_eligible(opensky, prefixes, aircraft, anywhere).withColumn("firstseen", parse_opensky_time("firstseen"))
-    legs = with_year_month(timed.where(F.col("firstseen").isNotNull())).select(*ROUTE, *YM).distinct()
+    # Used four times below; far fewer rows than flights.
+    legs = stored(with_year_month(timed.where(F.col("firstseen").isNotNull())).select(*ROUTE, *YM).distinct(), "legs")
     direct = legs.where(origin_in_country(F.col("origin"), cfg) & origin_not_excluded(F.col("origin"), cfg))
     onward = legs.select(F.col("origin").alias("destination"), *YM, F.col("destination").alias("reached"))
     further = (direct.join(onward, ["destination", *YM]).where("reached <> origin")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.periods import utc_date
+from contrail.session import stored
 
 
 def month_number(ts: str | Column) -> Column:
@@ -24,9 +25,10 @@ def last_before(df: DataFrame, key: str, chunk: str, order: list[str], value: Co
     """Add ``name``: the last ``value`` that is not NULL in an earlier row of the same ``key``.
 
     ``order`` must tell all rows of a key apart and agree with ``chunk``; its columns are compared in turn,
-    ascending, NULLs first. ``current`` counts the row itself as well.
+    ascending, NULLs first. ``current`` counts the row itself as well. The rows are needed three times,
+    so they are written to the shared checkpoint folder first.
     """
-    valued = df.withColumn("_value", value)
+    valued = stored(df.withColumn("_value", value), "sequence")
     position = F.struct(*order)
     ends = (valued.where(F.col("_value").isNotNull()).groupBy(key, chunk)
             .agg(F.max_by("_value", position).alias("_end")))

@@ -14,6 +14,7 @@ from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.functions.columns import epoch_seconds, month_start, parse_opensky_time
 from contrail.operators.periods import parse_periods, utc_date
 from contrail.operators.traffic import ROUTE, YM, with_year_month
+from contrail.session import stored
 
 # Last month before the first lockdown, and the months a forecast is asked for.
 LEARNED_UNTIL = "2020-02"
@@ -152,7 +153,8 @@ def busiest_airborne_minute(opensky: DataFrame, cfg: StudyConfig = DEFAULT_CONFI
     midnight = down - F.pmod(down, F.lit(1440))
     # The step of 0 at midnight lets a day begin with the flights of the night before.
     steps = flights.select(F.explode(F.array(step(up, 1), step(down + 1, -1), step(midnight, 0))).alias("step")).select("step.*")
-    minutes = steps.groupBy("minute").agg(F.sum("change").alias("change")).withColumn("day", F.floor(F.col("minute") / 1440))
+    minutes = stored(steps.groupBy("minute").agg(F.sum("change").alias("change"))
+                     .withColumn("day", F.floor(F.col("minute") / 1440)), "minutes")
     # One row per day of the feed: few enough for one task.
     nights = minutes.groupBy("day").agg(F.sum("change").alias("change")).select(
         "day", (F.sum("change").over(Window.orderBy("day")) - F.col("change")).alias("before"))

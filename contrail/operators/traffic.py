@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.functions.columns import month_start, parse_opensky_time, utc_midnight
-from contrail.operators.eligibility import keep_eligible
+from contrail.operators.eligibility import keep_eligible, origin_in_country
 from contrail.operators.periods import lockdown_flag, parse_periods, utc_date
 
 ROUTE = ["origin", "destination"]
@@ -211,12 +211,10 @@ def route_recovery_month(c: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, share:
     after = F.add_months(F.trunc(F.lit(cfg.covid_end).cast("date"), "month"), 1)
     months = (monthly_traffic_vs_2019(c, cfg)
               .where((F.col("flights_2019") > 0) & (F.col("flights") >= F.col("flights_2019") * share)
-                     & (month_start("year", "month") >= after))
-              .withColumn("_key", F.col("year") * 100 + F.col("month")))
-    first = months.groupBy(*ROUTE).agg(F.min("_key").alias("_key"))
-    return (months.join(first, [*ROUTE, "_key"])
-            .select(*ROUTE, F.format_string("%04d-%02d", "year", "month").alias("recovery_month"),
-                    "flights", "flights_2019"))
+                     & (month_start("year", "month") >= after)))
+    label = F.format_string("%04d-%02d", "year", "month").alias("recovery_month")
+    return (months.groupBy(*ROUTE).agg(F.min_by(F.struct(label, "flights", "flights_2019"), F.struct(*YM)).alias("_first"))
+            .select(*ROUTE, "_first.*"))
 
 
 def weekday_profile_by_lockdown(c_once: DataFrame) -> DataFrame:
@@ -350,13 +348,13 @@ def route_direction_balance(raw: DataFrame, prefixes: DataFrame, aircraft: DataF
     and in for the other. Rows without a readable first time are left out;
     ``balance`` = out - in.
     """
-    out = (keep_eligible(raw, prefixes, aircraft, cfg)
-           .select(F.col("origin").alias("airport"), F.col("destination").alias("partner"),
-                   "firstseen", F.lit(True).alias("_out")))
-    back = (keep_eligible(raw, prefixes, aircraft, cfg, origin="destination", destination="origin")
-            .select(F.col("destination").alias("airport"), F.col("origin").alias("partner"),
-                    "firstseen", F.lit(False).alias("_out")))
-    both = with_year_month(out.unionByName(back).withColumn("firstseen", parse_opensky_time("firstseen")))
+    # Each flight once as seen from its origin and once from its destination, in one scan.
+    ends = [F.struct(F.col(one).alias("airport"), F.col(other).alias("partner"), F.lit(one == "origin").alias("_out"))
+            for one, other in (("origin", "destination"), ("destination", "origin"))]
+    domestic = origin_in_country(F.col("origin"), cfg) | origin_in_country(F.col("destination"), cfg)
+    seen = raw.where(domestic).select("typecode", "firstseen", F.explode(F.array(*ends)).alias("_end")).select("*", "_end.*")
+    kept = keep_eligible(seen, prefixes, aircraft, cfg, origin="airport", destination="partner")
+    both = with_year_month(kept.withColumn("firstseen", parse_opensky_time("firstseen")))
     return (both.where(F.col("month").isNotNull())
             .groupBy("airport", "partner", *YM)
             .agg(F.count_if(F.col("_out")).alias("flights_out"), F.count_if(~F.col("_out")).alias("flights_in"))

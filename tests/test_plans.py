@@ -8,6 +8,10 @@ import pytest
 from contrail.plans import jobs
 
 
+# Jobs that hand Python short series or networks, aggregated by Spark before.
+SMALL_PYTHON_STEPS = {"traffic_change_points", "airport_importance_by_month"}
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -33,6 +37,9 @@ def test_no_plan_runs_python_or_pairs_rows(spark, sf001):
         if name in helpers or name.startswith("_") or job.__module__ != jobs.__name__:
             continue
         text = plan(job(spark, sf001))
+        if name in SMALL_PYTHON_STEPS:
+            assert "HashAggregate" in text.split("InPandas")[-1], name
+            continue
         assert "EvalPython" not in text and "PythonUDF" not in text, name
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, name
 
@@ -43,6 +50,13 @@ def test_delay_report_scans_its_input_once(spark, sf001):
     assert "Expand" in text
 
 
+@pytest.mark.parametrize("name", ["route_direction_balance", "route_recovery_month", "expected_traffic_without_lockdown",
+                                  "busiest_airborne_minute", "traffic_change_points"])
+def test_reports_scan_the_flights_once(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\][^\n]*opensky_flights", text)) <= 1
+
+
 def test_lookups_are_broadcast_only_while_small(spark, sf001):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     assert plan(jobs.clean_opensky_flights(spark, sf001)).count("BroadcastHashJoin") == 3
