@@ -11,8 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from contrail.session import scratch_path
-
 # Rows handed to Python at once; texts can be long, so far fewer than Spark's default.
 ROWS_PER_BATCH = 250
 # Words whose token ids a worker remembers (about 100 MB).
@@ -89,16 +87,6 @@ def change_texts(frame: DataFrame, change: Callable[[str], str]) -> DataFrame:
     return frame.mapInArrow(run, frame.schema)
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` once to the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat its work nor depend on the executors that did it.
-    """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 class TokenEncoder:
     """Token ids of texts by a vocabulary file of the ``tokenizers`` library, as little-endian 32-bit bytes.
 

@@ -17,7 +17,7 @@ from contrail.llm.spans import Span, digest, joined
 
 BASE_KINDS = ("assign", "access", "hex")
 # Weak parts, reported only beside complementary ones.
-LINKED_KINDS = ("key", "endpoint")
+LINKED_KINDS = ("key", "endpoint", "identifier")
 KINDS = BASE_KINDS + LINKED_KINDS
 
 ASSIGNMENT = re.compile(
@@ -28,6 +28,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KEY = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 ENDPOINT = re.compile(r"(?<![A-Za-z])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+")
 
+# Names of accounts and applications, which mean little without a secret.
+IDENTIFIER = re.compile(
+    r"""(?<![a-z])(?:(?:client|account|application|app|tenant|access_?key)_?id|user_?name|login)["']?\x20?[:=]\x20?["']?([a-z0-9@._-]{4,100})""",
+    re.I | re.A,
+)
+
 # Code points on either side of an access identifier that belong to its scope.
 SCOPE = 400
 
@@ -49,18 +55,25 @@ def _meets(scopes: list[tuple[int, int]], start: int, end: int) -> bool:
 
 
 def linked_parts(text: str, certain: list[Span], scope: int = SCOPE) -> list[Span]:
-    """Weak candidates completed within a scope: keys near an access identifier, endpoints near both."""
-    access = sorted((start - scope, end + scope) for kind, start, end in certain if kind == "access")
-    if not access:
+    """Weak candidates completed within a scope, the surroundings of an access identifier of any form.
+
+    Keys are reported near an identifier, endpoints near both an identifier and a secret, and weak
+    identifiers near a secret: a key, an assignment or a hex run.
+    """
+    weak = [m.span() for m in IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
+    strong = [(start, end) for kind, start, end in certain if kind == "access"]
+    scopes = _merged(sorted((start - scope, end + scope) for start, end in weak + strong))
+    if not scopes:
         return []
-    access = _merged(access)
     keys = [m.span() for m in KEY.finditer(text)]
-    keys = [span for span in keys if not re.fullmatch("[0-9a-f]+|[A-Za-z]+", text[slice(*span)]) and _meets(access, *span)]
+    keys = [span for span in keys if not re.fullmatch("[0-9a-f]+|[A-Za-z]+", text[slice(*span)]) and _meets(scopes, *span)]
     secrets = sorted([*keys, *((start, end) for kind, start, end in certain if kind != "access")])
     near = _merged([(start - scope, end + scope) for start, end in secrets])
     endpoints = [m.span() for m in ENDPOINT.finditer(text)] if near else []
-    return [("key", *span) for span in keys] + [
-        ("endpoint", *span) for span in endpoints if _meets(access, *span) and _meets(near, *span)
+    return [
+        *(("key", *span) for span in keys),
+        *(("endpoint", *span) for span in endpoints if _meets(scopes, *span) and _meets(near, *span)),
+        *(("identifier", *span) for span in weak if _meets(near, *span)),
     ]
 
 
@@ -78,8 +91,8 @@ def _merged(intervals: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def find_credentials(documents: DataFrame) -> DataFrame:
     """Per document: counts of certain secrets, a digest of their spans, and all spans.
 
-    A missing text has none. Repeated rows each get their row; only ``doc_id`` and ``text`` are
-    read. Texts are scanned where they lie, without a shuffle.
+    A missing text has none. Repeated rows each get their row, an empty table none; only ``doc_id`` and ``text``
+    are read. Texts are scanned where they lie, without a shuffle.
     """
 
     def scan(doc_id: int, text: str) -> tuple:

@@ -17,7 +17,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from contrail.llm.common import map_partitions, stored, with_texts, words
+from contrail.llm.common import map_partitions, with_texts, words
+from contrail.session import stored
 
 CHUNK_BYTES = 4_000_000
 # Hashes that one range receives, at about so many words of the corpus.

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window, functions as F
 
 from contrail.llm.common import map_batches, token_encoder, with_texts
+from contrail.session import stored
 
 # Neighbouring lengths summed together before the sums of whole blocks are added up.
 BLOCK = 1_024
@@ -30,7 +31,8 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     are left out; an empty table gives an empty result.
     """
     lengths = counts.where("n_tokens IS NOT NULL").groupBy("n_tokens").agg(F.count("*").alias("n_documents"))
-    lengths = lengths.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    # Needed twice; the distinct lengths are far fewer than the documents that had to be encoded for them.
+    lengths = stored(lengths.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)), "lengths")
     tokens = F.col("n_tokens") * F.col("n_documents")
     # One row per thousand lengths: the longest document bounds their number, not the corpus.
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

@@ -62,6 +62,34 @@ def test_crossover_keeps_each_item_once():
     assert all(sum(lengths[x] for x in held) <= 100 for held in child)
 
 
+def test_crossover_needs_fewer_sequences_than_best_fit(monkeypatch):
+    import random
+
+    from contrail.llm import packing
+
+    def sequences(lengths):
+        elites = []
+        for island in range(3):
+            elites = [packing.evolve(lengths, 100, elites, seed=island)]
+        return len(elites[0])
+
+    cases = []
+    for seed in range(40):
+        # Triples that fill a sequence exactly, which best fit alone seldom puts together again.
+        rng, lengths = random.Random(seed), []
+        for _ in range(rng.randint(3, 12)):
+            first = rng.randint(38, 49)
+            second = rng.randint((100 - first) * 42 // 100, (100 - first) // 2)
+            lengths += [first, second, 100 - first - second]
+        cases.append(rng.sample(lengths, len(lengths)))
+    best_fit = [len(packing.best_fit(range(len(x)), x, [], 100)) for x in cases]
+    evolved = [sequences(x) for x in cases]
+    monkeypatch.setattr(packing, "cross", lambda one, other, *_: other)
+    without_crossover = [sequences(x) for x in cases]
+    assert all(a <= b for a, b in zip(evolved, best_fit))
+    assert sum(evolved) < sum(without_crossover) <= sum(best_fit)
+
+
 def test_histogram_answers_every_limit(spark, documents):
     counts = token_counts(documents, VOCABULARY)
     lengths = [r.n_tokens for r in counts.collect()] + [3, 5_000, 5_000, 2_047, 2_048]
