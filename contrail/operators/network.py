@@ -73,19 +73,27 @@ def sensor_coverage_by_route_month(flown: DataFrame, opensky: DataFrame, cfg: St
     """Flown flights per route and month, and how many of them the sensors saw in the air.
 
     ``flown`` are rows of ``eurocontrol_with_delays``, one per flight. A flight was seen if the same
-    registration has a sighting between its off-block and arrival times. For each flight only the
-    first sighting after off-block matters, which one pass over an airframe's events in time order finds.
+    registration has a sighting between its off-block and arrival times.
+    """
+    in_span = flown.where(in_study_span(utc_date("actual_off_block"), cfg))
+    return sensor_coverage(in_span.withColumn("airframe", F.col("ac_registration")),
+                           opensky.select(F.col("registration").alias("airframe"), parse_opensky_time("firstseen").alias("at")))
+
+
+def sensor_coverage(flown: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Flights per route and month of off-block, and how many have a sighting ``at`` some time until arrival.
+
+    Both sides name the ``airframe``. For each flight only the first sighting after off-block matters, which
+    one pass over an airframe's events in time order finds. Flights without an airframe or time are left out.
     """
     day = utc_date("actual_off_block")
-    flights = (flown.where(F.col("ac_registration").isNotNull() & F.col("actual_arrival").isNotNull() & in_study_span(day, cfg))
-               .select(F.col("ac_registration").alias("registration"), F.col("actual_off_block").alias("at"),
-                       "actual_arrival", *ROUTE, F.year(day).alias("year"), F.month(day).alias("month")))
-    sightings = (opensky.select("registration", parse_opensky_time("firstseen").alias("at")).dropna().distinct()
-                 .withColumn("sighted", F.col("at")))
+    flights = flown.select("airframe", F.col("actual_off_block").alias("at"), "actual_arrival", *ROUTE,
+                           F.year(day).alias("year"), F.month(day).alias("month")).dropna(subset=["airframe", "at", "actual_arrival"])
+    seen = sightings.select("airframe", "at").dropna().distinct().withColumn("sighted", F.col("at"))
     # Latest first; of equal times the sighting first, so that the flight finds it.
-    events = flights.unionByName(sightings, allowMissingColumns=True).withColumns({
+    events = flights.unionByName(seen, allowMissingColumns=True).withColumns({
         "chunk": -month_number("at"), "back": -epoch_seconds("at"), "is_flight": F.col("sighted").isNull()})
-    return (last_before(events, "registration", "chunk", ["back", "is_flight"], F.col("sighted"), "next_sighting")
+    return (last_before(events, "airframe", "chunk", ["back", "is_flight"], F.col("sighted"), "next_sighting")
             .where("is_flight")
             .groupBy(*ROUTE, *YM)
             .agg(F.count(F.lit(1)).alias("flown_flights"),

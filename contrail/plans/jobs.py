@@ -3,7 +3,8 @@
 Each job takes a session and the folder holding the study's Parquet tables
 (``opensky_flights``, ``ectrl_flights``, ``region_prefixes``,
 ``aircraft_types``, ``lockdown_periods``), builds its plan from the operators
-and returns the result without running it. Jobs set the session time zone to
+and returns the result without running it; where rows are needed several times, they
+are written to the shared checkpoint folder first. Jobs set the session time zone to
 UTC, because every calendar field of the study is a UTC one.
 """
 

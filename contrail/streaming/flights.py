@@ -19,6 +19,7 @@ of the one before instead of adding to it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,23 +98,21 @@ def append_to_table(stream: DataFrame, table_dir: str, checkpoint_dir: str, avai
     return _trigger(writer, available_now, processing_time).start()
 
 
-def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
-                           processing_time: str | None = None, keep: int = 2) -> StreamingQuery:
-    """Maintain a streaming aggregation's complete result as versioned snapshots under ``table_dir``.
+def snapshot_writer(table_dir: str, keep: int = 2) -> Callable[[DataFrame], None]:
+    """A function that writes each DataFrame it gets as the next ``version=<n>`` under ``table_dir``.
 
     Each snapshot is written to a hidden staging folder and renamed into place,
     so readers never see a half-written version, and numbered after the latest one
-    there, whichever run or checkpoint that came from. One query at a time may write
-    to a table. Of the versions this query writes, only the latest ``keep`` stay;
-    versions from earlier runs are left alone.
+    there, whichever run or checkpoint that came from. One writer at a time may work on
+    a table. Of its own versions only the latest ``keep`` stay; those of earlier writers are left alone.
     """
     written: list = []
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        sc = batch.sparkSession.sparkContext
+    def write(snapshot: DataFrame) -> None:
+        sc = snapshot.sparkSession.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-        staging = f"{table_dir}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
-        batch.write.parquet(staging)
+        staging = f"{table_dir}/_staging-{uuid.uuid4().hex[:12]}"
+        snapshot.write.parquet(staging)
         table = hadoop_path(table_dir)
         fs = table.getFileSystem(sc._jsc.hadoopConfiguration())
         names = [status.getPath().getName() for status in fs.listStatus(table)]
@@ -125,8 +124,15 @@ def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir:
         while len(written) > keep:
             fs.delete(written.pop(0), True)
 
+    return write
+
+
+def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+                           processing_time: str | None = None, keep: int = 2) -> StreamingQuery:
+    """Maintain a streaming aggregation's complete result as snapshots under ``table_dir`` (see :func:`snapshot_writer`)."""
+    write = snapshot_writer(table_dir, keep)
     writer = (aggregate.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(write_version))
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, _: write(batch)))
     return _trigger(writer, available_now, processing_time).start()
 
 

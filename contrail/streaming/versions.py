@@ -7,6 +7,8 @@ originals nor a micro-batch written twice after a failure change it, and no reco
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +23,14 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
 
 
 def keep_versions(stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str = "ectrl_id", version: str = "source_file",
-                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Add the latest versions of each micro-batch to the Parquet table ``table_dir``."""
+                  available_now: bool = True, processing_time: str | None = None,
+                  afterwards: Callable[[], None] | None = None) -> StreamingQuery:
+    """Add the latest versions of each micro-batch to the Parquet table ``table_dir``, then call ``afterwards``."""
 
     def add(batch: DataFrame, _: int) -> None:
         latest_versions(batch, key, version).write.mode("append").parquet(table_dir)
+        if afterwards:
+            afterwards()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
     return _trigger(writer, available_now, processing_time).start()
