@@ -39,27 +39,26 @@ def _file_path():
     return F.col("_metadata.file_path")
 
 
-def _first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row of a partition; the rest of its file is not read."""
-    for batch in batches:
-        if batch.num_rows:
-            yield batch.slice(0, 1)
-            return
-
-
 def read_headers(spark: SparkSession, paths: str | list[str]) -> dict[str, tuple[str, ...]]:
     """Column names of every CSV file under ``paths`` by file, from the files' first lines.
 
     One distributed job looks at all files, a task each, and stops after the first line. Files without a
     line are left out. Only names come to the driver, one short list per file.
     """
+
+    def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return  # the rest of the file is not read
+
     lines = spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
     # With an opening cost as large as a partition, no two files share a task.
     cost, size = "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
     before = spark.conf.get(cost)
     spark.conf.set(cost, size)
     try:
-        first = lines.mapInArrow(_first_rows, lines.schema).where("file_block_start = 0").collect()
+        first = lines.mapInArrow(first_row, lines.schema).where("file_block_start = 0").collect()
     finally:
         spark.conf.set(cost, before)
     return {unquote(row.file_path): tuple(next(csv.reader([row.value.removeprefix("\ufeff")]), ())) for row in first}
