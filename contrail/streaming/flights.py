@@ -31,6 +31,9 @@ from contrail.operators import cleaning, delays, traffic
 from contrail.sources import csv as csv_sources
 
 VERSION = "version"
+# Running reports keep a row per route and period, which few partitions hold with ease. Each task reports on
+# every state partition to the driver, so what a micro-batch sends there grows with the square of their number.
+STATE_PARTITIONS = 16
 
 
 def read_flight_files(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -129,11 +132,20 @@ def snapshot_writer(table_dir: str, keep: int = 2) -> Callable[[DataFrame], None
 
 def keep_aggregate_current(aggregate: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
                            processing_time: str | None = None, keep: int = 2) -> StreamingQuery:
-    """Maintain a streaming aggregation's complete result as snapshots under ``table_dir`` (see :func:`snapshot_writer`)."""
+    """Maintain a streaming aggregation's complete result as snapshots under ``table_dir`` (see :func:`snapshot_writer`).
+
+    A new checkpoint deals its state into at most :data:`STATE_PARTITIONS` partitions; an existing one keeps its number.
+    """
     write = snapshot_writer(table_dir, keep)
     writer = (aggregate.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(lambda batch, _: write(batch)))
-    return _trigger(writer, available_now, processing_time).start()
+    conf, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(setting)
+    conf.set(setting, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return _trigger(writer, available_now, processing_time).start()  # the query keeps the settings it starts with
+    finally:
+        conf.set(setting, before)
 
 
 def read_current_aggregate(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:

@@ -97,6 +97,27 @@ def test_counts_recover_from_a_lost_commit_and_a_new_checkpoint(spark, tmp_path)
     assert run("second") == 9
 
 
+def test_running_counts_keep_few_state_partitions(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    land(spark, tmp_path, MONTHS[:2], landing)
+    prefixes, aircraft, periods = b.lookups(spark)
+    raw = streams.read_flight_files(spark, landing, schemas.OPENSKY_RAW, max_files_per_trigger=1)
+    counts = streams.stream_monthly_flight_counts(streams.stream_clean_opensky(raw, prefixes, aircraft, periods))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = streams.keep_aggregate_current(counts, str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        query.awaitTermination(300)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(tmp_path / "ckpt" / "state" / "0") if name.isdigit()]
+    assert len(partitions) == 16
+    got = streams.read_current_aggregate(spark, str(tmp_path / "counts"), counts.schema)
+    assert got.agg({"flights": "sum"}).head()[0] == 6
+
+
 def test_delivered_csv_stream_tags_rows_with_their_file(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
