@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 ROWS_PER_BATCH = 250
 # Words whose token ids a worker remembers (about 100 MB).
 CACHED_WORDS = 500_000
+# New words encoded as one text, and the character between them, which texts hardly ever have.
+WORDS_PER_TEXT = 200
+DIVIDER = "\x01"
 
 
 def words(text: str, lower: bool = False) -> list[bytes]:
@@ -91,7 +96,8 @@ class TokenEncoder:
     """Token ids of texts by a vocabulary file of the ``tokenizers`` library, as little-endian 32-bit bytes.
 
     Vocabularies that drop white space encode each word by itself, so ids are looked up by
-    word; for others the whole text is encoded.
+    word; for others the whole text is encoded. Most also encode the punctuation at a word's end by
+    itself; then new words are encoded without it, as far fewer differ in their letters.
     """
 
     def __init__(self, path: str):
@@ -103,23 +109,60 @@ class TokenEncoder:
         ids = self._encode(["a b", "a", "b", "A"])
         self.by_word, self.any_case = ids[0] == ids[1] + ids[2], ids[1] == ids[3]
         self.known: dict[bytes, bytes] = {}
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.divider = self._encode([DIVIDER])[0]
+        self.endings = punctuation.encode() if self.by_word and self._splits_endings() else b""
+
+    def _splits_endings(self) -> bool:
+        """Whether each ASCII punctuation mark after a letter or digit is encoded apart from it."""
+        splitter = self.tokenizer.pre_tokenizer
+        pairs = [(letter, mark) for letter in "az09" for mark in punctuation]
+        if splitter is None or any(len(splitter.pre_tokenize_str(letter + mark)) != 2 for letter, mark in pairs):
+            return False
+        return all(whole == letter + mark for whole, letter, mark in (self._encode([a + b, a, b]) for a, b in pairs))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
+    def _encode_words(self, new: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word. Many go into one text, which costs less than a text each, with a divider between them."""
+        for start in range(0, len(new), WORDS_PER_TEXT):
+            some = [word.decode("utf-8", "surrogatepass") for word in new[start : start + WORDS_PER_TEXT]]
+            ids = self._encode([f" {DIVIDER} ".join(some)])[0]
+            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(self.divider, "little")) * 4
+            if len(self.divider) == 4 and len(ends) == len(some) - 1:
+                yield from (ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)]))
+            else:  # a word has the divider's id too
+                yield from self._encode(some)
+
+    def _learn(self, new: set[bytes]) -> None:
+        known = self.known
+        ended = {}  # words with punctuation after their last letter or digit, and their length without it
+        for word in new:
+            stem = word.rstrip(self.endings)
+            # Special tokens, such as <|endoftext|>, are not split.
+            if len(stem) < len(word) and stem[-1:].isalnum() and not any(map(word.__contains__, self.special)):
+                ended[word] = len(stem)
+        parts = new.difference(ended)
+        parts.update(word[:n] for word, n in ended.items())
+        parts.update(word[n:] for word, n in ended.items())
+        missing = list(parts.difference(known))
+        known.update(zip(missing, self._encode_words(missing)))
+        for word, n in ended.items():
+            known[word] = known[word[:n]] + known[word[n:]]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
         # Fewer different words where case does not count; special tokens keep theirs.
         split = [words(text, lower=self.any_case and "<|" not in text) for text in texts]
-        known = self.known
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, self._encode([word.decode("utf-8", "surrogatepass") for word in new])))
+        known, before = self.known, len(self.known)
+        self._learn(set().union(*split).difference(known))
         encoded = [b"".join(map(known.__getitem__, found)) for found in split]
         if len(known) > CACHED_WORDS:  # early words are mostly the frequent ones
-            for word in new:
-                del known[word]
+            for _ in range(len(known) - before):
+                known.popitem()
         return encoded
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from contrail.llm.common import TokenEncoder
 from contrail.llm.packing import CAPACITY, cross, pack_pieces, token_pieces
 from contrail.llm.token_lengths import length_histogram, token_counts
 
@@ -33,6 +34,21 @@ def test_pieces_hold_all_ids_in_order(documents):
         assert all(p.length == CAPACITY for p in pieces[k][:-1])
 
 
+def test_new_words_are_encoded_together():
+    encoder = TokenEncoder(VOCABULARY)
+    # Made up for the test: odd endings, special tokens and the character that divides new words.
+    words = ["it's.", "x<|endoftext|>.", "caf\u00e9,", "\u00bb.", "a\u00bb.", "...", "7%", "don't!?", "a\x01", "\x01", "e\u0301.", "_a_", "<|endoftext|>"]
+    texts = [*words, " ".join(words), *(f"q{chr(97 + k % 26)}{k}x{mark}" for k in range(500) for mark in ("", ".", "##"))]
+    encode = Tokenizer.from_file(VOCABULARY).encode
+    calls = []
+    plain = encoder._encode
+    encoder._encode = lambda some: calls.extend(some) or plain(some)
+    found = encoder.encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [encode(text, add_special_tokens=False).ids for text in texts]
+    # 1,500 different words; those that share a text with a divider of their own are encoded singly.
+    assert len(calls) < 500
+
+
 def test_sequences_are_gapless_and_few(spark):
     lengths = [1 + k * k % 1_999 for k in range(3_000)] + [CAPACITY] * 3
     rows = pack_pieces(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")).collect()
