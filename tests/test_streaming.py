@@ -118,6 +118,29 @@ def test_running_counts_keep_few_state_partitions(spark, tmp_path):
     assert got.agg({"flights": "sum"}).head()[0] == 6
 
 
+def test_running_delays_keep_few_state_partitions_across_a_restart(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = ("ECTRL ID,ADEP,ADES,FILED OFF BLOCK TIME,FILED ARRIVAL TIME,ACTUAL OFF BLOCK TIME,"
+              "ACTUAL ARRIVAL TIME,AC TYPE,STATFOR MARKET SEGMENT\n")
+    prefixes, aircraft, _ = b.lookups(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        for month, late in (("06", "10"), ("09", "30")):
+            (landing / f"Flights_2020_{month}.csv").write_text(
+                header + f"{month},EHAM,LFPG,01-{month}-2020 10:00:00,01-{month}-2020 11:00:00,"
+                         f"01-{month}-2020 10:{late}:00,01-{month}-2020 11:{late}:00,B738,Lowcost\n")
+            raw = streams.read_delivered_stream(spark, str(landing), "eurocontrol")
+            means = streams.stream_delays_by_route(streams.stream_clean_eurocontrol(raw, prefixes, aircraft))
+            streams.keep_aggregate_current(means, str(tmp_path / "means"), str(tmp_path / "ckpt")).awaitTermination(300)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(tmp_path / "ckpt" / "state" / "0") if name.isdigit()]) == 16
+    rows = streams.read_current_aggregate(spark, str(tmp_path / "means"), means.schema).collect()
+    assert [(r.origin, r.destination, r.year, r.avg_delay_departure) for r in rows] == [("EHAM", "LFPG", 2020, 1200.0)]
+
+
 def test_delivered_csv_stream_tags_rows_with_their_file(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
